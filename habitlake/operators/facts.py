@@ -55,7 +55,7 @@ def merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merged_keys_only(merged: DataFrame, new: DataFrame) -> DataFrame:
     """The merged rows of the keys that ``new`` produced."""
-    return merged.join(new.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
+    return merged.join(new.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi").select(*FACT_COLUMNS)
 
 
 def update_outcomes(interpreted: DataFrame, facts: DataFrame) -> DataFrame:

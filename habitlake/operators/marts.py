@@ -125,7 +125,7 @@ def upsert_progress(stored: DataFrame, totals: DataFrame, as_of: Column) -> Data
     """Refreshed keys take the new total and ``as_of``; every other stored row stays."""
     new = totals.select("month_date", "habit_id", "mtd_value", as_of.alias("last_updated_at"), "user_id")
     kept = stored.select(*PROGRESS_COLUMNS).join(new.select(*MART_KEY), MART_KEY, "left_anti")
-    return kept.unionByName(new)
+    return kept.unionByName(new).select(*PROGRESS_COLUMNS)
 
 
 def upsert_report(stored: DataFrame, scores: DataFrame, as_of: Column) -> DataFrame:
@@ -139,7 +139,7 @@ def upsert_report(stored: DataFrame, scores: DataFrame, as_of: Column) -> DataFr
         .select(*REPORT_COLUMNS)
     )
     kept = stored.join(scores.select(*MART_KEY), MART_KEY, "left_anti")
-    return kept.unionByName(new)
+    return kept.unionByName(new).select(*REPORT_COLUMNS)
 
 
 def target_months(instants: DataFrame, column: str = "as_of") -> DataFrame:

@@ -14,8 +14,13 @@ from habitlake.config import DEFAULT_RULES_CONFIG, DEFAULT_SCORING
 from habitlake.functions import time as TM
 from habitlake.operators import facts as FA
 from habitlake.operators import interpret as IN
+from habitlake.operators import ingest as IG
 from habitlake.operators import marts as MA
-from habitlake.session import use_utc
+from habitlake.operators import render as RE
+from habitlake.plans import jobs as JB
+from habitlake.plans.store import Warehouse
+from habitlake.session import checkpoint_root, scratch_path, use_utc
+from habitlake.sources import feed as FD
 from habitlake.sources.tables import Tables
 
 DEFAULT_MONTH = "202602"
@@ -149,3 +154,240 @@ def target_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh month and close month of each poll instant taken as a run instant."""
     t = _tables(spark, data_dir)
     return MA.target_months(t.feed_pages.select(F.col("polled_at").alias("as_of")).distinct())
+
+
+# -- feed and landing -----------------------------------------------------------------------------
+
+DEFAULT_RUN_ID = "scheduled__2026-04-14T02:00:00+00:00"
+DEFAULT_LAND_AS_OF = "2026-04-15T02:00:00Z"
+
+
+def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.parse_pages(FD.distinct_pages(_tables(spark, data_dir).feed_pages))
+
+
+def unnest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered update, kept whole as JSON text."""
+    return FD.unnest_updates(parsed_pages(spark, data_dir))
+
+
+def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll responses that yield no updates, with the reason."""
+    return FD.page_rejects(parsed_pages(spark, data_dir))
+
+
+def updates_since_cursor_for(spark: SparkSession, data_dir: str, cursor: int | None = None) -> DataFrame:
+    return IG.since_cursor(unnest_responses(spark, data_dir), cursor)
+
+
+def updates_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates a poll from the (absent) cursor returns: all of them."""
+    return updates_since_cursor_for(spark, data_dir, None)
+
+
+def next_cursor_for(spark: SparkSession, data_dir: str, cursor: int | None = None) -> DataFrame:
+    return IG.next_cursor(updates_since_cursor_for(spark, data_dir, cursor), cursor)
+
+
+def next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cursor to save after a batch read with no cursor."""
+    return next_cursor_for(spark, data_dir, None)
+
+
+def keyed_updates(spark: SparkSession, data_dir: str, cursor: int | None = None) -> DataFrame:
+    return FD.message_keys(updates_since_cursor_for(spark, data_dir, cursor))
+
+
+def non_message_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered updates without a message id, rejected instead of landed."""
+    return IG.non_message_updates(keyed_updates(spark, data_dir))
+
+
+def first_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First update of each chat message in the batch, with its number of copies."""
+    return IG.first_per_message(keyed_updates(spark, data_dir)).select("user_id", "message_id", "update_id", "copies")
+
+
+def _fresh_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    firsts = IG.first_per_message(keyed_updates(spark, data_dir))
+    return IG.new_messages(firsts, _tables(spark, data_dir).raw_events)
+
+
+def new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch messages whose chat and message id are not yet in RAW."""
+    return _fresh_messages(spark, data_dir).select("user_id", "message_id", "update_id")
+
+
+def stamp_raw_for(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
+                  as_of: str = DEFAULT_LAND_AS_OF) -> DataFrame:
+    return IG.stamp_raw(_fresh_messages(spark, data_dir), run_id, TM.instant_literal(as_of))
+
+
+def stamp_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW rows for the new messages of the feed."""
+    return stamp_raw_for(spark, data_dir)
+
+
+def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW after insert-if-absent of the feed's new messages (row ids and payloads left out)."""
+    cols = ["received_at", "data_source", "message_id", "run_id", "user_id", "update_id"]
+    given = _tables(spark, data_dir).raw_events.select(*cols)
+    return given.unionByName(stamp_raw(spark, data_dir).select(*cols))
+
+
+def run_payloads_for(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    raw = _tables(spark, data_dir).raw_events
+    run_id = run_id or JB.latest_run(raw)
+    return raw.where(F.col("run_id") == F.lit(run_id)).select("raw_event_id", "user_id", "update_id", "payload")
+
+
+def run_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads landed by the latest run."""
+    return run_payloads_for(spark, data_dir)
+
+
+def drain_feed_for(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    return IG.drain_polls(unnest_responses(spark, data_dir), limit)
+
+
+def drain_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls of 100 updates that drain the feed from no cursor."""
+    checkpoint_root(spark)
+    return drain_feed_for(spark, data_dir)
+
+
+# -- report rendering -----------------------------------------------------------------------------
+
+def chart_metrics_for(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return RE.chart_metrics(year_to_date_for(spark, data_dir, month))
+
+
+def chart_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar labels and heights of the year-to-date report rows."""
+    return chart_metrics_for(spark, data_dir)
+
+
+def habit_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One HTML block per user and habit."""
+    return RE.habit_blocks(chart_metrics(spark, data_dir))
+
+
+def report_documents_for(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return RE.report_documents(RE.habit_blocks(chart_metrics_for(spark, data_dir, month)), t.recipients, month)
+
+
+def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One HTML page per recipient user for the default month."""
+    return report_documents_for(spark, data_dir)
+
+
+def recipient_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned report addresses and whether each can receive mail."""
+    return RE.recipient_addresses(_tables(spark, data_dir).recipients)
+
+
+def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report mails of the default month, one per valid recipient."""
+    return RE.report_outbox(report_documents(spark, data_dir), recipient_addresses(spark, data_dir))
+
+
+# -- jobs over a scratch copy of the tables -------------------------------------------------------
+
+ALL_TABLES = ["feed_pages", "raw_events", "habits", "habits_logs", "monthly_progress", "monthly_report", "recipients"]
+
+
+def scratch_warehouse(spark: SparkSession, data_dir: str, label: str, tables: list[str] | None = None) -> Warehouse:
+    """A new warehouse in the shared checkpoint folder, seeded with the tables of ``data_dir``."""
+    use_utc(spark)
+    return Warehouse.seed(spark, data_dir, scratch_path(spark, label), tables or ALL_TABLES)
+
+
+def land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing step: appends the feed's new messages to RAW and saves the cursor; returns the appended rows."""
+    wh = scratch_warehouse(spark, data_dir, "land-feed", ["raw_events"])
+    return JB.land_feed(wh, _tables(spark, data_dir).feed_pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
+
+
+def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily job end to end; returns the final habits_logs."""
+    wh = scratch_warehouse(spark, data_dir, "daily-load")
+    return JB.daily_load(wh, _tables(spark, data_dir).feed_pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
+
+
+def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily job stopped right after its RAW append and run again with the same run id."""
+    wh = scratch_warehouse(spark, data_dir, "daily-load-rerun")
+    pages = _tables(spark, data_dir).feed_pages
+    try:
+        JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF, stop_after="raw_append")
+    except JB.JobStopped:
+        pass
+    return JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
+
+
+def load_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert of the latest run's facts; returns the stored rows of the keys it produced."""
+    wh = scratch_warehouse(spark, data_dir, "load-run-facts", ["raw_events", "habits", "habits_logs"])
+    return JB.load_run_facts(wh)
+
+
+def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts after upserting the latest run's facts (newer update wins)."""
+    t = _tables(spark, data_dir)
+    raw = t.raw_events
+    new, _ = JB.run_facts(raw, t.habits, JB.latest_run(raw))
+    return FA.merge_facts(FA.current_facts(t.habits_logs), new)
+
+
+def upsert_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """monthly_progress after merging the default month's totals, stamped with the refresh instant."""
+    t = _tables(spark, data_dir)
+    totals = MA.month_to_date(FA.current_facts(t.habits_logs), [DEFAULT_MONTH])
+    return MA.upsert_progress(t.monthly_progress, totals, TM.instant_literal("2026-03-01T09:00:00Z"))
+
+
+def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """monthly_report after merging the default month's scores."""
+    t = _tables(spark, data_dir)
+    return MA.upsert_report(t.monthly_report, monthly_compliance(spark, data_dir),
+                            TM.instant_literal("2026-03-06T05:00:00Z"))
+
+
+def refresh_month_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily progress refresh for the as-of month; returns the whole monthly_progress."""
+    wh = scratch_warehouse(spark, data_dir, "refresh-progress", ["habits_logs", "monthly_progress"])
+    JB.refresh_month_progress(wh, "2026-03-01T09:00:00Z")
+    return wh.read("monthly_progress")
+
+
+def month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month close of the as-of instant's close month; returns the whole monthly_report."""
+    wh = scratch_warehouse(spark, data_dir, "month-close", ["habits_logs", "habits", "monthly_report"])
+    return JB.month_close(wh, "2026-03-01T05:00:00Z")
+
+
+def monthly_mailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date report pages for the close month written to the outbox."""
+    wh = scratch_warehouse(spark, data_dir, "mailing", ["monthly_report", "habits", "recipients"])
+    return JB.monthly_mailing(wh, "2026-03-01T05:00:00Z")
+
+
+def replay_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily facts rebuilt from the whole RAW layer (habits_logs overwritten)."""
+    wh = scratch_warehouse(spark, data_dir, "replay", ["raw_events", "habits", "habits_logs"])
+    return JB.replay_raw(wh).select(*FA.FACT_COLUMNS)
+
+
+def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress and scores recomputed for January and February 2026; returns monthly_report."""
+    wh = scratch_warehouse(spark, data_dir, "restate",
+                           ["habits_logs", "habits", "monthly_progress", "monthly_report"])
+    return JB.restate_months(wh, ["202601", "202602"], "2026-04-15T05:00:00Z")
+
+
+def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both marts backfilled for every month with facts; returns monthly_progress."""
+    wh = scratch_warehouse(spark, data_dir, "rebuild",
+                           ["habits_logs", "habits", "monthly_progress", "monthly_report"])
+    return JB.rebuild_marts(wh, "2026-04-15T05:00:00Z")
