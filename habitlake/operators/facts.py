@@ -78,3 +78,31 @@ def update_outcomes(interpreted: DataFrame, facts: DataFrame) -> DataFrame:
         F.when(F.col("status") == "rejected", F.col("reason")).otherwise(F.col("status")).alias("reason"),
     )
     return candidates.unionByName(others)
+
+
+def fold_runs_in_order(interpreted: DataFrame) -> DataFrame:
+    """Facts after upserting each landing run in turn, runs ordered by first receipt then run_id.
+
+    Upserting run after run keeps, per key, the greatest update_id, and on an
+    equal update_id the row of the earlier run. That fold is computed in one
+    pass: each run is reduced on its own, runs are numbered in landing order
+    (one small row per run), and per key the winner is the greatest
+    (update_id, earliest run).
+    """
+    from habitlake.operators.ranking import global_row_number
+
+    runs = interpreted.groupBy("run_id").agg(F.min("received_at").alias("_first"))
+    ordered = global_row_number(
+        runs.withColumn("_order_key", F.struct("_first", "run_id")), "_order_key", out_col="_run_order"
+    ).select("run_id", "_run_order")
+    per_run = (
+        interpreted.where(F.col("status") == "candidate")
+        .groupBy("run_id", "user_id", F.col("local_date").alias("date"), "habit_id")
+        .agg(F.max(F.struct("update_id", "value")).alias("w"))
+        .join(F.broadcast(ordered), "run_id")
+    )
+    grouped = per_run.groupBy(*FACT_KEY).agg(
+        F.max(F.struct(F.col("w.update_id").alias("update_id"), (-F.col("_run_order")).alias("_earlier"),
+                       F.col("w.value").alias("value"))).alias("w")
+    )
+    return _unpack(grouped)

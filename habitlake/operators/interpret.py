@@ -171,3 +171,25 @@ def candidate_facts(interpreted: DataFrame) -> DataFrame:
 def rejected_payloads(interpreted: DataFrame) -> DataFrame:
     """Payloads quarantined with their first reject reason."""
     return interpreted.where(F.col("status") == "rejected").select("raw_event_id", "user_id", "update_id", "reason")
+
+
+def read_text(df: DataFrame, text_col: str, prefix: str, rules: Rules = DEFAULT_RULES_CONFIG) -> DataFrame:
+    """Adds ``<prefix>habit`` and ``<prefix>value`` (bigint) read from one text column.
+
+    The value is the done mark for done habits or the truncated lenient number
+    for the measured habit; a rejected or non-finite number gives NULL. No
+    dimension lookup is made.
+    """
+    text = F.col(text_col)
+    habit = T.classify(text, rules.keywords)
+    token = T.second_token(text)
+    outcome = T.number_outcome(token)
+    number = T.lenient_number(token, outcome)
+    is_done = habit.isin(*rules.done_habits) if rules.done_habits else F.lit(False)
+    value = (
+        F.when(is_done, T.mark_value(text, rules.mark).cast("long"))
+        .when(habit == F.lit(rules.measured_habit), truncate_to_long(number))
+    )
+    return df.withColumn(f"{prefix}habit", F.when(text.isNotNull(), habit)).withColumn(
+        f"{prefix}value", F.when(text.isNotNull(), value)
+    )

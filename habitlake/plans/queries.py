@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from habitlake.config import DEFAULT_RULES_CONFIG, DEFAULT_SCORING
 from habitlake.functions import time as TM
+from habitlake.operators import analytics as AN
+from habitlake.operators import checks as CK
+from habitlake.operators import conform as CF
 from habitlake.operators import facts as FA
 from habitlake.operators import interpret as IN
 from habitlake.operators import ingest as IG
@@ -391,3 +394,160 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = scratch_warehouse(spark, data_dir, "rebuild",
                            ["habits_logs", "habits", "monthly_progress", "monthly_report"])
     return JB.rebuild_marts(wh, "2026-04-15T05:00:00Z")
+
+
+# -- validation and audits ------------------------------------------------------------------------
+
+CHECKED_TABLES = ["raw_events", "habits", "habits_logs", "monthly_progress", "monthly_report"]
+
+
+def _checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _tables(spark, data_dir)
+    return {name: getattr(t, name) for name in CHECKED_TABLES}
+
+
+def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values breaking declared column domains, counted per table and rule."""
+    return CK.domain_violations(_checked(spark, data_dir))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and mart rows pointing at a habit id missing from the dimension."""
+    tables = _checked(spark, data_dir)
+    return CK.orphan_rows(tables, tables["habits"])
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys held by more than one row in tables whose keys should be unique."""
+    return CK.duplicate_keys(_checked(spark, data_dir))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary of domain, reference and uniqueness failures per table and check."""
+    tables = _checked(spark, data_dir)
+    return CK.constraint_violations(
+        CK.domain_violations(tables), CK.orphan_rows(tables, tables["habits"]), CK.duplicate_keys(tables)
+    )
+
+
+def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored tables conformed to their schemas: per column, cast failures and defaults filled."""
+    checkpoint_root(spark)
+    stamp = TM.instant_literal("2026-04-15T05:00:00Z")
+    parts = [CF.conform_summary(CF.conform(df, name, stamp), name)
+             for name, df in _checked(spark, data_dir).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def progress_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored month-to-date totals that differ from a recomputation from the stored facts."""
+    t = _tables(spark, data_dir)
+    return CK.progress_drift(t.monthly_progress, MA.month_to_date(FA.current_facts(t.habits_logs), None))
+
+
+def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored month scores that differ from a recomputation with today's facts and targets."""
+    t = _tables(spark, data_dir)
+    report = t.monthly_report
+    scored = MA.scored_groups(MA.month_groups(FA.current_facts(t.habits_logs), t.habits, None))
+    stored_months = report.select("month_date").distinct()
+    recomputed = MA.monthly_compliance(scored).join(F.broadcast(stored_months), "month_date", "left_semi")
+    return CK.report_drift(report, recomputed)
+
+
+def stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed months that received facts after they were scored."""
+    t = _tables(spark, data_dir)
+    rows = IN.interpret_raw(t.raw_events, t.habits)
+    candidates = rows.where(F.col("status") == "candidate").select(
+        "user_id", F.col("local_date").alias("date"), "received_at")
+    return CK.stale_months(candidates, t.monthly_report)
+
+
+# -- analytics ------------------------------------------------------------------------------------
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed payloads per landing run, outcome and reason."""
+    rows = interpreted(spark, data_dir)
+    outcomes = FA.update_outcomes(rows, FA.latest_facts(IN.candidate_facts(rows)))
+    return AN.reject_summary(outcomes)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing delay of messages per local send day."""
+    t = _tables(spark, data_dir)
+    rows = IN.message_fields(t.raw_events).withColumn("local_date", TM.local_date(F.col("sent_at")))
+    return AN.late_arrivals(rows)
+
+
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, facts, done facts and totals per local day and habit."""
+    return AN.daily_activity(FA.current_facts(_tables(spark, data_dir).habits_logs))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll quality per UTC day."""
+    return AN.feed_health(parsed_pages(spark, data_dir))
+
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active users per local month of text messages."""
+    t = _tables(spark, data_dir)
+    rows = IN.message_fields(t.raw_events).withColumn(
+        "month_date", TM.month_key(TM.local_date(F.col("sent_at"))))
+    return AN.approx_active_users(rows)
+
+
+def approx_sleep_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of logged sleep hours per month."""
+    t = _tables(spark, data_dir)
+    return AN.approx_quantiles(FA.current_facts(t.habits_logs), t.habits, DEFAULT_RULES_CONFIG.measured_habit)
+
+
+def unmatched_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message texts that matched no habit rule, by how often and by how many users."""
+    return AN.unmatched_texts(interpreted(spark, data_dir))
+
+
+def monthly_ratio_pivot_for(spark: SparkSession, data_dir: str, year: str = "2025") -> DataFrame:
+    t = _tables(spark, data_dir)
+    return AN.monthly_ratio_pivot(t.monthly_report, t.habits, year)
+
+
+def monthly_ratio_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored compliance ratios of 2025 side by side, one column per month."""
+    return monthly_ratio_pivot_for(spark, data_dir)
+
+
+def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed edits that would change the fact of the landed original message."""
+    t = _tables(spark, data_dir)
+    text_rows = IN.message_fields(t.raw_events).where(F.col("has_text")).select(
+        "user_id", "message_id", "update_id", "text")
+    return AN.ignored_edits(unnest_responses(spark, data_dir), text_rows)
+
+
+def month_end_forecast_for(spark: SparkSession, data_dir: str, month: str | None = None,
+                           as_of_day: int | None = None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    facts = FA.current_facts(t.habits_logs)
+    if month is None or as_of_day is None:
+        last = facts.agg(F.max("date").alias("d")).collect()[0].d
+        month = month or last.strftime("%Y%m")
+        as_of_day = as_of_day or last.day
+    return AN.month_end_forecast(facts, t.habits, t.monthly_report, month, as_of_day)
+
+
+def month_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-month forecast for the latest month with facts, as of its latest logged day."""
+    return month_end_forecast_for(spark, data_dir)
+
+
+def replay_runs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts after applying every landing run in landing order, from an empty fact table."""
+    t = _tables(spark, data_dir)
+    checkpoint_root(spark)
+    return FA.fold_runs_in_order(IN.interpret_raw(t.raw_events, t.habits))
