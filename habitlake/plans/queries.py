@@ -25,6 +25,8 @@ from habitlake.plans.store import Warehouse
 from habitlake.session import checkpoint_root, scratch_path, use_utc
 from habitlake.sources import feed as FD
 from habitlake.sources.tables import Tables
+from habitlake.streaming import jobs as SJ
+from habitlake.streaming import landing as SL
 
 DEFAULT_MONTH = "202602"
 
@@ -551,3 +553,55 @@ def replay_runs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     checkpoint_root(spark)
     return FA.fold_runs_in_order(IN.interpret_raw(t.raw_events, t.habits))
+
+
+# -- streaming ------------------------------------------------------------------------------------
+
+def _streamed_feed(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Run the feed stream over the feed's poll days in two sessions, restarting from its checkpoint."""
+    wh = scratch_warehouse(spark, data_dir, "stream-feed", ["raw_events", "habits"])
+    pages = _tables(spark, data_dir).feed_pages
+    landing = f"{wh.root}/_landing"
+    checkpoint = f"{wh.root}/_checkpoints/feed"
+    days = SL.poll_days(pages)
+    half = len(days) // 2
+    for chunk in (days[:half], days[half:]):
+        SL.land_poll_days(pages, landing, chunk)
+        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed"))
+    return wh
+
+
+def stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW rows appended by the feed stream (stopped and restarted once)."""
+    wh = _streamed_feed(spark, data_dir)
+    return wh.read("raw_events").where(F.col("run_id").startswith("stream__feed__"))
+
+
+def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, updates and payloads quarantined by the feed stream."""
+    return SJ.stream_rejects(_streamed_feed(spark, data_dir), "feed")
+
+
+def _streamed_facts(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Run the fact stream over RAW in two sessions: older receipts first, then the rest appended later."""
+    wh = scratch_warehouse(spark, data_dir, "stream-facts", ["habits", "habits_logs", "monthly_progress"])
+    raw = _tables(spark, data_dir).raw_events
+    cut = raw.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5).alias("c")).collect()[0].c
+    checkpoint = f"{wh.root}/_checkpoints/facts"
+    older = F.unix_micros("received_at") <= F.lit(cut) if cut is not None else F.lit(True)
+    for part in (raw.where(older), raw.where(~older)):
+        wh.append("raw_events", part)
+        SJ.drain(SJ.start_fact_stream(spark, wh, checkpoint, "facts"))
+    return wh
+
+
+def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """habits_logs maintained by the fact stream over all of RAW, late rows accepted."""
+    return FA.current_facts(_streamed_facts(spark, data_dir).read("habits_logs"))
+
+
+def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of the as-of month refreshed after the fact stream drained."""
+    wh = _streamed_facts(spark, data_dir)
+    as_of = "2026-03-01T09:00:00Z"
+    return JB.refresh_month_progress(wh, as_of)
