@@ -18,7 +18,7 @@ from habitlake.functions import json as J
 from habitlake.functions import text as T
 from habitlake.functions import time as TM
 from habitlake.functions.numbers import truncate_to_long
-from habitlake.operators.joins import small_side
+from habitlake.operators.joins import small_side, spread
 
 # Epoch seconds that Spark timestamps can hold (years 0001 to 9999).
 _MIN_EPOCH, _MAX_EPOCH = -62135596800, 253402300799
@@ -35,20 +35,40 @@ def epoch_to_instant(epoch: Column) -> Column:
 def message_fields(raw: DataFrame) -> DataFrame:
     """Add the fields of a landed update: update_id, sent_at, text and whether it is a text message.
 
-    Keeps every input column. ``has_text`` is true only for a ``message``
+    Keeps the input columns; ``update_id`` is the payload's. ``has_text`` is true only for a ``message``
     object with a string ``text`` (the empty string counts); edits, other
-    update kinds and captions have no text.
+    update kinds and captions have no text. Each JSON node is extracted once,
+    in its own projection, and typed from that single value.
     """
-    parsed = raw.withColumn("_v", J.parse(F.col("payload")))
-    v = F.col("_v")
-    msg_is_object = J.is_object(J.node(v, "$.message"))
-    text = F.when(msg_is_object, J.string_at(v, "$.message.text"))
-    return (
-        parsed.withColumn("text", text)
-        .withColumn("has_text", F.col("text").isNotNull())
-        .withColumn("update_id", J.integer_at(v, "$.update_id"))
-        .withColumn("sent_at", epoch_to_instant(J.epoch_seconds_at(v, "$.message.date")))
-        .drop("_v")
+    keep = [c for c in raw.columns if c not in ("update_id", "text", "has_text", "sent_at")]
+    parsed = spread(raw).withColumn("_v", J.parse(F.col("payload")))
+    nodes = parsed.select(
+        *keep,
+        J.node(F.col("_v"), "$.update_id").alias("_uid"),
+        J.node(F.col("_v"), "$.message.text").alias("_text"),
+        J.node(F.col("_v"), "$.message.date").alias("_date"),
+    )
+    typed = nodes.select(
+        *keep, "_uid", "_text", "_date",
+        J.json_type(F.col("_uid")).alias("_uid_t"),
+        J.json_type(F.col("_text")).alias("_text_t"),
+        J.json_type(F.col("_date")).alias("_date_t"),
+    )
+    integer = list(J.INTEGER_TYPES)
+    date_text = F.try_variant_get(F.col("_date"), "$", "string")
+    epoch = (
+        F.when(F.col("_date_t").isin(*integer), F.try_variant_get(F.col("_date"), "$", "bigint"))
+        .when((F.col("_date_t") == "STRING") & date_text.rlike("^[0-9]+$"), date_text.try_cast("bigint"))
+    )
+    fields = typed.select(
+        *keep,
+        F.when(F.col("_text_t") == "STRING", F.try_variant_get(F.col("_text"), "$", "string")).alias("text"),
+        F.when(F.col("_uid_t").isin(*integer), F.try_variant_get(F.col("_uid"), "$", "bigint")).alias("update_id"),
+        epoch.alias("_epoch"),
+    )
+    return fields.select(
+        *keep, "text", F.col("text").isNotNull().alias("has_text"), "update_id",
+        epoch_to_instant(F.col("_epoch")).alias("sent_at"),
     )
 
 

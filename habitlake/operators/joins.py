@@ -38,3 +38,16 @@ def new_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
         present = existing_keys.join(F.broadcast(batch_keys.distinct()), keys, "left_semi").distinct()
         return batch.join(F.broadcast(present), keys, "left_anti")
     return batch.join(existing_keys, keys, "left_anti")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
+
+    A few large files (or one file with a single row group) would otherwise
+    put all JSON parsing in one or two tasks. A scan that is already wide
+    enough, as on a large table, is left as it is and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitlake.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id() = partition index << 33 | position
 
 
@@ -24,6 +26,7 @@ def global_row_number(df: DataFrame, order_col: str, partitions: int | None = No
     numbered partitions are checkpointed so both passes see the same layout.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         df.repartitionByRange(n, F.col(order_col))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlake.functions import json as J
+from habitlake.operators.joins import spread
 
 PAGE_COLUMNS = ["page_id", "polled_at", "request_offset", "status", "body"]
 
@@ -25,7 +26,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``page_state`` ('ok', 'not_json', 'not_ok', 'no_result'), error_code and the result array."""
     v = F.col("_v")
-    parsed = pages.withColumn("_v", J.parse(F.col("body")))
+    parsed = spread(pages).withColumn("_v", J.parse(F.col("body")))
     ok = J.is_true(J.node(v, "$.ok"))
     result = J.node(v, "$.result")
     state = (
