@@ -64,8 +64,7 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
     key already in RAW is skipped.
     """
     parsed = FD.parse_pages(FD.distinct_pages(pages))
-    updates = IG.since_cursor(FD.unnest_updates(parsed), cursor)
-    keyed = wh.stage(FD.message_keys(updates), "updates")
+    keyed = wh.stage(IG.since_cursor(FD.unnest_updates(parsed, with_keys=True), cursor), "updates")
     raw = wh.read("raw_events")
     fresh = IG.new_messages(IG.first_per_message(keyed), raw)
     stamped = wh.stage(IG.stamp_raw(fresh, run_id, TM.instant_literal(as_of)), "landed")

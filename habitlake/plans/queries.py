@@ -200,7 +200,7 @@ def next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_updates(spark: SparkSession, data_dir: str, cursor: int | None = None) -> DataFrame:
-    return FD.message_keys(updates_since_cursor_for(spark, data_dir, cursor))
+    return IG.since_cursor(FD.unnest_updates(parsed_pages(spark, data_dir), with_keys=True), cursor)
 
 
 def non_message_updates(spark: SparkSession, data_dir: str) -> DataFrame:

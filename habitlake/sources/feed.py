@@ -53,42 +53,64 @@ def page_rejects(parsed: DataFrame) -> DataFrame:
 def delivered_updates(parsed: DataFrame) -> DataFrame:
     """Every update element of every readable page (repeats included).
 
-    Columns: page_id, polled_at, update_id, kind, payload (the update as JSON text), plus the parsed
-    ``_u`` VARIANT for further field access.
+    Columns: page_id, polled_at, update_id, kind, payload (the update as JSON
+    text) and the chat message key: user_id (message.chat.id, 0 if absent),
+    message_id (as text) and has_message_id (a ``message`` object holding a
+    message_id). Fields are read from the already parsed element.
     """
     u = F.col("_u")
     exploded = parsed.where(F.col("page_state") == "ok").select(
         "page_id", "polled_at", F.explode("_result").alias("_u")
     )
+    nodes = exploded.select(
+        "page_id", "polled_at", "_u",
+        J.json_type(u).alias("_u_t"),
+        J.json_type(J.node(u, "$.update_id")).alias("_uid_t"),
+        J.json_type(J.node(u, "$.message")).alias("_msg_t"),
+        J.has_key(u, "$.edited_message").alias("_edited"),
+        J.node(u, "$.message.message_id").alias("_mid"),
+    )
     kind = (
-        F.when(J.is_object(J.node(u, "$.message")), F.lit("message"))
-        .when(J.has_key(u, "$.edited_message"), F.lit("edited_message"))
+        F.when(F.col("_msg_t").startswith("OBJECT"), F.lit("message"))
+        .when(F.col("_edited"), F.lit("edited_message"))
         .otherwise(F.lit("other"))
     )
+    mid_t = J.json_type(F.col("_mid"))
+    message_id = F.when(F.col("_msg_t").startswith("OBJECT"), F.when(
+        mid_t.isin(*J.INTEGER_TYPES), F.try_variant_get(F.col("_mid"), "$", "bigint").cast("string")
+    ).when(mid_t == "STRING", F.try_variant_get(F.col("_mid"), "$", "string")))
     return (
-        exploded.where(J.is_object(u))
-        .withColumn("update_id", J.integer_at(u, "$.update_id"))
-        .where(F.col("update_id").isNotNull())
-        .withColumn("kind", kind)
-        .withColumn("payload", J.to_text(u))
+        nodes.where(F.col("_u_t").startswith("OBJECT") & F.col("_uid_t").isin(*J.INTEGER_TYPES))
+        .select(
+            "page_id", "polled_at",
+            F.try_variant_get(u, "$.update_id", "bigint").alias("update_id"),
+            kind.alias("kind"),
+            J.to_text(u).alias("payload"),
+            F.coalesce(F.try_variant_get(u, "$.message.chat.id", "bigint"), F.lit(0).cast("long")).alias("user_id"),
+            message_id.alias("message_id"),
+        )
+        .withColumn("has_message_id", F.col("message_id").isNotNull())
     )
 
 
-def unnest_updates(parsed: DataFrame) -> DataFrame:
-    """One row per update_id, from the page with the latest polled_at (ties: greatest page_id)."""
+def unnest_updates(parsed: DataFrame, with_keys: bool = False) -> DataFrame:
+    """One row per update_id, from the page with the latest polled_at (ties: greatest page_id).
+
+    With ``with_keys`` the chat message key columns of ``delivered_updates`` are kept.
+    """
     delivered = delivered_updates(parsed)
-    winner = F.max(F.struct("polled_at", "page_id", "kind", "payload")).alias("w")
+    extra = ["user_id", "message_id", "has_message_id"] if with_keys else []
+    winner = F.max(F.struct("polled_at", "page_id", "kind", "payload", *extra)).alias("w")
     return delivered.groupBy("update_id").agg(winner).select(
         "update_id", F.col("w.kind").alias("kind"), F.col("w.page_id").alias("page_id"),
-        F.col("w.payload").alias("payload"),
+        F.col("w.payload").alias("payload"), *[F.col(f"w.{c}").alias(c) for c in extra],
     )
 
 
 def message_keys(updates: DataFrame) -> DataFrame:
-    """Adds user_id (message.chat.id, 0 if absent) and message_id (as text) to updates.
-
-    ``has_message_id`` is true for a ``message`` object with a message_id.
-    """
+    """Adds user_id (message.chat.id, 0 if absent), message_id (as text) and has_message_id to updates."""
+    if {"user_id", "message_id", "has_message_id"} <= set(updates.columns):
+        return updates
     v = F.col("_p")
     return (
         updates.withColumn("_p", J.parse(F.col("payload")))
