@@ -190,8 +190,11 @@ def rebuild_marts(wh: Warehouse, as_of: Instant, scoring: Scoring = DEFAULT_SCOR
     return wh.read("monthly_progress")
 
 
-def monthly_mailing(wh: Warehouse, as_of: Instant, month: str | None = None) -> DataFrame:
-    """Render the close month's report for every recipient with a valid address into the outbox."""
+def monthly_mailing(wh: Warehouse, as_of: Instant | None, month: str | None = None) -> DataFrame:
+    """Render the close month's report (or ``month``'s) for every recipient with a valid address into the outbox.
+
+    Running it again for the same month replaces that month's outbox rows.
+    """
     month = month or TM.close_month_of(as_of)
     ytd = MA.year_to_date(wh.read("monthly_report"), wh.read("habits"), month)
     recipients = wh.read("recipients")

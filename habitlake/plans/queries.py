@@ -234,10 +234,10 @@ def stamp_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RAW after insert-if-absent of the feed's new messages (row ids and payloads left out)."""
-    cols = ["received_at", "data_source", "message_id", "run_id", "user_id", "update_id"]
-    given = _tables(spark, data_dir).raw_events.select(*cols)
-    return given.unionByName(stamp_raw(spark, data_dir).select(*cols))
+    """RAW after insert-if-absent of the feed's new messages, appended to a copy of raw_events."""
+    wh = scratch_warehouse(spark, data_dir, "land-raw", ["raw_events"])
+    JB.land_feed(wh, _tables(spark, data_dir).feed_pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
+    return wh.read("raw_events").select("received_at", "data_source", "message_id", "run_id", "user_id", "update_id")
 
 
 def run_payloads_for(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -293,8 +293,9 @@ def recipient_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report mails of the default month, one per valid recipient."""
-    return RE.report_outbox(report_documents(spark, data_dir), recipient_addresses(spark, data_dir))
+    """Report mails of the default month written to the outbox, one per valid recipient."""
+    wh = scratch_warehouse(spark, data_dir, "outbox", ["monthly_report", "habits", "recipients"])
+    return JB.monthly_mailing(wh, None, month=DEFAULT_MONTH)
 
 
 # -- jobs over a scratch copy of the tables -------------------------------------------------------
@@ -338,25 +339,24 @@ def load_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored facts after upserting the latest run's facts (newer update wins)."""
-    t = _tables(spark, data_dir)
-    raw = t.raw_events
-    new, _ = JB.run_facts(raw, t.habits, JB.latest_run(raw))
-    return FA.merge_facts(FA.current_facts(t.habits_logs), new)
+    """habits_logs after upserting the latest run's facts (a newer update wins), as written."""
+    wh = scratch_warehouse(spark, data_dir, "upsert-facts", ["raw_events", "habits", "habits_logs"])
+    JB.load_run_facts(wh)
+    return FA.current_facts(wh.read("habits_logs"))
 
 
 def upsert_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """monthly_progress after merging the default month's totals, stamped with the refresh instant."""
-    t = _tables(spark, data_dir)
-    totals = MA.month_to_date(FA.current_facts(t.habits_logs), [DEFAULT_MONTH])
-    return MA.upsert_progress(t.monthly_progress, totals, TM.instant_literal("2026-03-01T09:00:00Z"))
+    wh = scratch_warehouse(spark, data_dir, "upsert-progress", ["habits_logs", "monthly_progress"])
+    JB.refresh_progress(wh, [DEFAULT_MONTH], "2026-03-01T09:00:00Z")
+    return wh.read("monthly_progress")
 
 
 def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """monthly_report after merging the default month's scores."""
-    t = _tables(spark, data_dir)
-    return MA.upsert_report(t.monthly_report, monthly_compliance(spark, data_dir),
-                            TM.instant_literal("2026-03-06T05:00:00Z"))
+    wh = scratch_warehouse(spark, data_dir, "upsert-report", ["habits_logs", "habits", "monthly_report"])
+    JB.close_months(wh, [DEFAULT_MONTH], "2026-03-06T05:00:00Z")
+    return wh.read("monthly_report")
 
 
 def refresh_month_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,11 +425,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary of domain, reference and uniqueness failures per table and check."""
+    """One summary of domain, reference and uniqueness failures per table and check, written for load gates."""
     tables = _checked(spark, data_dir)
-    return CK.constraint_violations(
+    summary = CK.constraint_violations(
         CK.domain_violations(tables), CK.orphan_rows(tables, tables["habits"]), CK.duplicate_keys(tables)
     )
+    wh = Warehouse(spark, scratch_path(spark, "violations"))
+    return wh.stage(summary, "constraint_violations")
 
 
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
