@@ -116,7 +116,7 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
             for c in columns:
                 present = present.where(F.col(c).isNotNull())
             repeated = present.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-            whole = present.join(repeated.select(*columns), columns, "left_semi")
+            whole = present.join(small_side(repeated.select(*columns)), columns, "left_semi")
             distinct_rows = whole.groupBy(*df.columns).agg(F.lit(1).alias("_one")).groupBy(*columns).agg(
                 F.count(F.lit(1)).alias("distinct_rows"))
             parts.append(
@@ -180,12 +180,15 @@ def report_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 def stale_months(candidates: DataFrame, report: DataFrame) -> DataFrame:
     """Closed (user, month) pairs that received facts after they were first scored."""
     closed = report.groupBy("user_id", "month_date").agg(F.min("created_at").alias("closed_at"))
-    late = candidates.select("user_id", F.date_format("date", "yyyyMM").alias("month_date"), "received_at")
+    # Facts of one landing run share their receipt time: count them per run before joining, so a
+    # heavy user contributes one row per run and month instead of one per fact.
+    late = candidates.groupBy("user_id", F.date_format("date", "yyyyMM").alias("month_date"), "received_at").agg(
+        F.count(F.lit(1)).alias("_facts"))
     return (
         late.join(closed, ["user_id", "month_date"])
         .where(F.col("received_at") > F.col("closed_at"))
         .groupBy("user_id", "month_date")
-        .agg(F.count(F.lit(1)).alias("late_facts"), F.max("received_at").alias("last_received_at"),
+        .agg(F.sum("_facts").alias("late_facts"), F.max("received_at").alias("last_received_at"),
              F.max("closed_at").alias("closed_at"))
     )
 

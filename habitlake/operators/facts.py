@@ -9,32 +9,51 @@ day is pre-reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FACT_KEY = ["user_id", "date", "habit_id"]
 FACT_COLUMNS = ["date", "value", "habit_id", "user_id", "update_id"]
 
 
-def _unpack(grouped: DataFrame, winner: str = "w") -> DataFrame:
+# Winner selection packs (update_id, stored flag, value) into one exact decimal ordering key, so the
+# reductions run as hash aggregates (max_by / max) instead of sorting on a struct:
+#   key = update_id * 10^7 + stored * 10^6 + (value in hundredths + 500000)
+# A NULL update_id takes a value below every bigint, so it ranks lowest.
+_ID_SCALE = 10**7
+_FLAG_SCALE = 10**6
+_VALUE_OFFSET = 500_000
+_NO_ID = -(2**63) - 1
+
+
+def _no_id() -> Column:
+    return F.lit(str(_NO_ID)).cast("decimal(38,0)")
+
+
+def _rank_key(stored: Column | None = None) -> Column:
+    uid = F.coalesce(F.col("update_id").cast("decimal(38,0)"), _no_id())
+    flag = (stored if stored is not None else F.lit(0)).cast("decimal(38,0)")
+    slot = ((F.col("value") * 100).cast("long") + _VALUE_OFFSET).cast("decimal(38,0)")
+    return uid * F.lit(_ID_SCALE) + flag * F.lit(_FLAG_SCALE) + slot
+
+
+def _reduce(rows: DataFrame, key: Column) -> DataFrame:
+    grouped = rows.groupBy(*FACT_KEY).agg(F.max_by("value", key).alias("value"), F.max(key).alias("_k"))
+    uid = F.floor(F.col("_k") / F.lit(_ID_SCALE))
     return grouped.select(
-        "date", F.col(f"{winner}.value").alias("value"), "habit_id", "user_id",
-        F.col(f"{winner}.update_id").alias("update_id"),
+        "date", "value", "habit_id", "user_id",
+        F.when(uid != _no_id(), uid.cast("long")).alias("update_id"),
     )
 
 
 def latest_facts(candidates: DataFrame) -> DataFrame:
     """One fact per key: the candidate with the greatest update_id (ties: the greatest value)."""
-    grouped = candidates.groupBy(*FACT_KEY).agg(F.max(F.struct("update_id", "value")).alias("w"))
-    return _unpack(grouped)
+    return _reduce(candidates, _rank_key())
 
 
 def current_facts(logs: DataFrame) -> DataFrame:
     """Stored facts as one row per key: greatest update_id (NULL lowest), then greatest value."""
-    grouped = logs.groupBy(*FACT_KEY).agg(
-        F.max(F.struct(F.col("update_id").isNotNull().alias("known"), "update_id", "value")).alias("w")
-    )
-    return _unpack(grouped)
+    return _reduce(logs, _rank_key())
 
 
 def merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -47,10 +66,7 @@ def merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     tagged = old.select(*FACT_COLUMNS, F.lit(1).alias("stored")).unionByName(
         new.select(*FACT_COLUMNS, F.lit(0).alias("stored"))
     )
-    grouped = tagged.groupBy(*FACT_KEY).agg(
-        F.max(F.struct(F.col("update_id").isNotNull().alias("known"), "update_id", "stored", "value")).alias("w")
-    )
-    return _unpack(grouped)
+    return _reduce(tagged, _rank_key(F.col("stored")))
 
 
 def merged_keys_only(merged: DataFrame, new: DataFrame) -> DataFrame:
@@ -89,20 +105,22 @@ def fold_runs_in_order(interpreted: DataFrame) -> DataFrame:
     (one small row per run), and per key the winner is the greatest
     (update_id, earliest run).
     """
+    from habitlake.operators.joins import small_side
     from habitlake.operators.ranking import global_row_number
 
     runs = interpreted.groupBy("run_id").agg(F.min("received_at").alias("_first"))
     ordered = global_row_number(
         runs.withColumn("_order_key", F.struct("_first", "run_id")), "_order_key", out_col="_run_order"
     ).select("run_id", "_run_order")
-    per_run = (
-        interpreted.where(F.col("status") == "candidate")
-        .groupBy("run_id", "user_id", F.col("local_date").alias("date"), "habit_id")
-        .agg(F.max(F.struct("update_id", "value")).alias("w"))
-        .join(F.broadcast(ordered), "run_id")
-    )
-    grouped = per_run.groupBy(*FACT_KEY).agg(
-        F.max(F.struct(F.col("w.update_id").alias("update_id"), (-F.col("_run_order")).alias("_earlier"),
-                       F.col("w.value").alias("value"))).alias("w")
-    )
-    return _unpack(grouped)
+    candidates = interpreted.where(F.col("status") == "candidate").select(
+        "run_id", "user_id", F.col("local_date").alias("date"), "habit_id", "update_id", "value")
+    per_run = candidates.groupBy("run_id", *FACT_KEY).agg(
+        F.max_by("value", _rank_key()).alias("value"), F.max(_rank_key()).alias("_k"))
+    per_run = per_run.withColumn("update_id", F.floor(F.col("_k") / F.lit(_ID_SCALE)).cast("long"))
+    run_slots = 10**13
+    later_first = (F.col("update_id").cast("decimal(38,0)") * F.lit(run_slots)
+                   + (F.lit(run_slots - 1) - F.col("_run_order")).cast("decimal(38,0)"))
+    grouped = per_run.join(small_side(ordered), "run_id").groupBy(*FACT_KEY).agg(
+        F.max_by("value", later_first).alias("value"), F.max(later_first).alias("_k"))
+    return grouped.select("date", "value", "habit_id", "user_id",
+                          F.floor(F.col("_k") / F.lit(run_slots)).cast("long").alias("update_id"))
