@@ -192,3 +192,36 @@ def month_end_forecast(facts: DataFrame, habits: DataFrame, report: DataFrame, m
         F.when(F.col("factor").isNotNull(), F.lit("history")).otherwise(F.lit("pace")).alias("method"),
         F.coalesce(F.col("training_rows"), F.lit(0)).alias("training_rows"),
     )
+
+
+def habit_streaks(facts: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per user and habit: the longest and the latest run of consecutive days with a value above 0.
+
+    Gaps and islands: among done days of one (user, habit), ``date - row number``
+    is constant within a run of consecutive days. The window covers one user's
+    days of one habit, so its size is bounded by the calendar, not by traffic.
+    ``current_streak`` is the latest run's length when it reaches ``as_of``'s
+    day or the day before (a streak still alive), else 0; without ``as_of`` the
+    latest run counts.
+    """
+    from pyspark.sql import Window
+
+    done = facts.where(F.col("value") > 0).select("user_id", "habit_id", "date")
+    order = Window.partitionBy("user_id", "habit_id").orderBy("date")
+    islands = done.withColumn("_island", F.date_sub(F.col("date"), F.row_number().over(order).cast("int")))
+    runs = islands.groupBy("user_id", "habit_id", "_island").agg(
+        F.min("date").alias("start"), F.max("date").alias("end"), F.count(F.lit(1)).alias("days"))
+    latest = F.max_by("days", "end")
+    last_end = F.max("end")
+    per = runs.groupBy("user_id", "habit_id").agg(
+        F.max("days").alias("longest_streak"), latest.alias("_latest"), last_end.alias("last_done"),
+        F.count(F.lit(1)).alias("streaks"))
+    if as_of is None:
+        alive = F.lit(True)
+    else:
+        alive = F.col("last_done") >= F.date_sub(F.lit(as_of).cast("date"), 1)
+    return per.select(
+        "user_id", "habit_id", "longest_streak",
+        F.when(alive, F.col("_latest")).otherwise(F.lit(0)).cast("long").alias("current_streak"),
+        "last_done", "streaks",
+    )

@@ -607,3 +607,8 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _streamed_facts(spark, data_dir)
     as_of = "2026-03-01T09:00:00Z"
     return JB.refresh_month_progress(wh, as_of)
+
+
+def habit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest and latest run of consecutive done days per user and habit, from the stored facts."""
+    return AN.habit_streaks(FA.current_facts(_tables(spark, data_dir).habits_logs))

@@ -394,3 +394,121 @@ SELECT (rk - 1) // 100 + 1 AS poll, min(update_id) AS first_update_id, max(updat
        count(*) AS updates, max(update_id) + 1 AS next_cursor
 FROM ranked GROUP BY ALL
 """
+
+
+REJECT_SUMMARY_SQL = "WITH " + INTERPRETED_CTE + r""",
+outcomes AS (
+  SELECT c.run_id, CASE WHEN c.update_id = d.update_id THEN 'fact' ELSE 'superseded' END AS outcome,
+         CAST(NULL AS VARCHAR) AS reason
+  FROM cand c JOIN daily d ON d.user_id = c.user_id AND d.date = c.date AND d.habit_id = c.habit_id
+  UNION ALL
+  SELECT run_id, CASE WHEN status = 'rejected' THEN 'rejected' ELSE 'filtered' END,
+         CASE WHEN status = 'rejected' THEN reason ELSE status END
+  FROM s WHERE status <> 'candidate'
+)
+SELECT run_id, outcome, reason, count(*) AS rows FROM outcomes GROUP BY ALL
+"""
+
+STALE_MONTHS_SQL = "WITH " + INTERPRETED_CTE + r""",
+closed AS (SELECT user_id, month_date, min(created_at) AS closed_at FROM monthly_report GROUP BY ALL)
+SELECT c.user_id, cl.month_date, count(*) AS late_facts, max(c.received_at) AS last_received_at,
+       max(cl.closed_at) AS closed_at
+FROM cand c JOIN closed cl ON cl.user_id = c.user_id AND cl.month_date = strftime(c.date, '%Y%m')
+WHERE c.received_at > cl.closed_at
+GROUP BY c.user_id, cl.month_date
+"""
+
+REPORT_DRIFT_SQL = "WITH " + SCORES_CTE + r""",
+rc AS (
+  SELECT user_id, month_date, habit_id, final_value, target_value, ratio AS compliance_ratio FROM scored
+  WHERE reason IS NULL AND month_date IN (SELECT DISTINCT month_date FROM monthly_report)
+),
+st AS (
+  SELECT DISTINCT user_id, month_date, habit_id, final_value, target_value, compliance_ratio FROM monthly_report
+),
+j AS (
+  SELECT coalesce(st.user_id, rc.user_id) AS user_id, coalesce(st.month_date, rc.month_date) AS month_date,
+         coalesce(st.habit_id, rc.habit_id) AS habit_id, st.compliance_ratio AS stored_ratio,
+         rc.compliance_ratio AS recomputed_ratio,
+         CASE WHEN st.user_id IS NULL THEN 'missing' WHEN rc.user_id IS NULL THEN 'stale'
+              WHEN st.final_value IS DISTINCT FROM rc.final_value OR st.target_value IS DISTINCT FROM rc.target_value
+                   OR st.compliance_ratio IS DISTINCT FROM rc.compliance_ratio THEN 'different' END AS status
+  FROM st FULL OUTER JOIN rc
+    ON st.user_id = rc.user_id AND st.month_date = rc.month_date AND st.habit_id = rc.habit_id
+)
+SELECT user_id, month_date, habit_id, stored_ratio, recomputed_ratio, status FROM j WHERE status IS NOT NULL
+"""
+
+DUPLICATE_KEYS_SQL = r"""
+WITH k AS (
+  SELECT 'raw_events' AS table_name, 'raw_event_id' AS key_name, raw_event_id AS key_value,
+         md5(CAST(raw_events AS VARCHAR)) AS whole FROM raw_events WHERE raw_event_id IS NOT NULL
+  UNION ALL
+  SELECT 'raw_events', 'user_id|message_id', CAST(user_id AS VARCHAR) || '|' || message_id,
+         md5(CAST(raw_events AS VARCHAR)) FROM raw_events WHERE user_id IS NOT NULL AND message_id IS NOT NULL
+  UNION ALL
+  SELECT 'habits', 'habit_id', CAST(habit_id AS VARCHAR), md5(CAST(habits AS VARCHAR)) FROM habits
+  WHERE habit_id IS NOT NULL
+  UNION ALL
+  SELECT 'habits', 'name', name, md5(CAST(habits AS VARCHAR)) FROM habits WHERE name IS NOT NULL
+  UNION ALL
+  SELECT 'habits_logs', 'user_id|date|habit_id',
+         CAST(user_id AS VARCHAR) || '|' || strftime(date, '%Y-%m-%d') || '|' || CAST(habit_id AS VARCHAR),
+         md5(CAST(habits_logs AS VARCHAR)) FROM habits_logs
+  WHERE user_id IS NOT NULL AND date IS NOT NULL AND habit_id IS NOT NULL
+  UNION ALL
+  SELECT 'monthly_progress', 'user_id|month_date|habit_id',
+         CAST(user_id AS VARCHAR) || '|' || month_date || '|' || CAST(habit_id AS VARCHAR),
+         md5(CAST(monthly_progress AS VARCHAR)) FROM monthly_progress
+  WHERE user_id IS NOT NULL AND month_date IS NOT NULL AND habit_id IS NOT NULL
+  UNION ALL
+  SELECT 'monthly_report', 'user_id|month_date|habit_id',
+         CAST(user_id AS VARCHAR) || '|' || month_date || '|' || CAST(habit_id AS VARCHAR),
+         md5(CAST(monthly_report AS VARCHAR)) FROM monthly_report
+  WHERE user_id IS NOT NULL AND month_date IS NOT NULL AND habit_id IS NOT NULL
+)
+SELECT table_name, key_name, key_value, count(*) AS rows, count(DISTINCT whole) AS distinct_rows
+FROM k GROUP BY ALL HAVING count(*) > 1
+"""
+
+DOMAIN_VIOLATIONS_SQL = r"""
+WITH v AS (
+  SELECT 'raw_events' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE raw_event_id IS NULL) AS violations
+  FROM raw_events
+  UNION ALL SELECT 'raw_events', 'long_data_source', count(*) FILTER (WHERE length(data_source) > 50) FROM raw_events
+  UNION ALL SELECT 'raw_events', 'long_message_id', count(*) FILTER (WHERE length(message_id) > 100) FROM raw_events
+  UNION ALL SELECT 'raw_events', 'long_run_id', count(*) FILTER (WHERE length(run_id) > 255) FROM raw_events
+  UNION ALL SELECT 'habits', 'null_key', count(*) FILTER (WHERE habit_id IS NULL) FROM habits
+  UNION ALL SELECT 'habits', 'long_name', count(*) FILTER (WHERE length(name) > 50) FROM habits
+  UNION ALL SELECT 'habits', 'long_unit', count(*) FILTER (WHERE length(unit) > 50) FROM habits
+  UNION ALL SELECT 'habits_logs', 'null_key',
+    count(*) FILTER (WHERE user_id IS NULL OR date IS NULL OR habit_id IS NULL) FROM habits_logs
+  UNION ALL SELECT 'habits_logs', 'value_range', count(*) FILTER (WHERE abs(value) > 999.99) FROM habits_logs
+  UNION ALL SELECT 'monthly_progress', 'null_key',
+    count(*) FILTER (WHERE user_id IS NULL OR month_date IS NULL OR habit_id IS NULL) FROM monthly_progress
+  UNION ALL SELECT 'monthly_progress', 'bad_month',
+    count(*) FILTER (WHERE month_date IS NULL OR NOT regexp_full_match(month_date, '[0-9]{4}(0[1-9]|1[0-2])'))
+    FROM monthly_progress
+  UNION ALL SELECT 'monthly_report', 'null_key',
+    count(*) FILTER (WHERE user_id IS NULL OR month_date IS NULL OR habit_id IS NULL) FROM monthly_report
+  UNION ALL SELECT 'monthly_report', 'ratio_range', count(*) FILTER (WHERE abs(compliance_ratio) > 999.99)
+    FROM monthly_report
+  UNION ALL SELECT 'monthly_report', 'bad_month',
+    count(*) FILTER (WHERE month_date IS NULL OR NOT regexp_full_match(month_date, '[0-9]{4}(0[1-9]|1[0-2])'))
+    FROM monthly_report
+)
+SELECT table_name, rule, violations FROM v WHERE violations > 0
+"""
+
+
+HABIT_STREAKS_SQL = "WITH " + CURRENT_FACTS_CTE + r""",
+d AS (
+  SELECT user_id, habit_id, date,
+         date - CAST(row_number() OVER (PARTITION BY user_id, habit_id ORDER BY date) AS INTEGER) AS island
+  FROM cf WHERE value > 0
+),
+r AS (SELECT user_id, habit_id, island, max(date) AS last, count(*) AS days FROM d GROUP BY ALL)
+SELECT user_id, habit_id, max(days) AS longest_streak, CAST(arg_max(days, last) AS BIGINT) AS current_streak,
+       max(last) AS last_done, count(*) AS streaks
+FROM r GROUP BY user_id, habit_id
+"""

@@ -38,6 +38,12 @@ PAIRS = {
     "new_messages": R.NEW_MESSAGES_SQL,
     "feed_health": R.FEED_HEALTH_SQL,
     "drain_feed": R.DRAIN_FEED_SQL,
+    "reject_summary": R.REJECT_SUMMARY_SQL,
+    "stale_months": R.STALE_MONTHS_SQL,
+    "report_drift": R.REPORT_DRIFT_SQL,
+    "duplicate_keys": R.DUPLICATE_KEYS_SQL,
+    "domain_violations": R.DOMAIN_VIOLATIONS_SQL,
+    "habit_streaks": R.HABIT_STREAKS_SQL,
 }
 
 
