@@ -26,6 +26,11 @@ _VALUE_OFFSET = 500_000
 _NO_ID = -(2**63) - 1
 
 
+def _high_part(key: Column, scale: int) -> Column:
+    """Exact integer ``key div scale`` for a decimal key whose low part is non-negative."""
+    return ((key - F.pmod(key, F.lit(scale))) / F.lit(scale)).cast("decimal(38,0)")
+
+
 def _no_id() -> Column:
     return F.lit(str(_NO_ID)).cast("decimal(38,0)")
 
@@ -39,7 +44,7 @@ def _rank_key(stored: Column | None = None) -> Column:
 
 def _reduce(rows: DataFrame, key: Column) -> DataFrame:
     grouped = rows.groupBy(*FACT_KEY).agg(F.max_by("value", key).alias("value"), F.max(key).alias("_k"))
-    uid = F.floor(F.col("_k") / F.lit(_ID_SCALE))
+    uid = _high_part(F.col("_k"), _ID_SCALE)
     return grouped.select(
         "date", "value", "habit_id", "user_id",
         F.when(uid != _no_id(), uid.cast("long")).alias("update_id"),
@@ -116,11 +121,11 @@ def fold_runs_in_order(interpreted: DataFrame) -> DataFrame:
         "run_id", "user_id", F.col("local_date").alias("date"), "habit_id", "update_id", "value")
     per_run = candidates.groupBy("run_id", *FACT_KEY).agg(
         F.max_by("value", _rank_key()).alias("value"), F.max(_rank_key()).alias("_k"))
-    per_run = per_run.withColumn("update_id", F.floor(F.col("_k") / F.lit(_ID_SCALE)).cast("long"))
+    per_run = per_run.withColumn("update_id", _high_part(F.col("_k"), _ID_SCALE).cast("long"))
     run_slots = 10**13
     later_first = (F.col("update_id").cast("decimal(38,0)") * F.lit(run_slots)
                    + (F.lit(run_slots - 1) - F.col("_run_order")).cast("decimal(38,0)"))
     grouped = per_run.join(small_side(ordered), "run_id").groupBy(*FACT_KEY).agg(
         F.max_by("value", later_first).alias("value"), F.max(later_first).alias("_k"))
     return grouped.select("date", "value", "habit_id", "user_id",
-                          F.floor(F.col("_k") / F.lit(run_slots)).cast("long").alias("update_id"))
+                          _high_part(F.col("_k"), run_slots).cast("long").alias("update_id"))
