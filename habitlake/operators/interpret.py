@@ -213,3 +213,15 @@ def read_text(df: DataFrame, text_col: str, prefix: str, rules: Rules = DEFAULT_
     return df.withColumn(f"{prefix}habit", F.when(text.isNotNull(), habit)).withColumn(
         f"{prefix}value", F.when(text.isNotNull(), value)
     )
+
+
+OUTCOME_COLUMNS = ["raw_event_id", "run_id", "received_at", "user_id", "update_id", "local_date", "habit_id", "value",
+                   "status", "reason"]
+
+
+def outcome_rows(interpreted: DataFrame) -> DataFrame:
+    """The compact columns that fact reduction and outcome accounting need (no payload, no text).
+
+    Checkpointing these once lets several consumers share one parse of RAW.
+    """
+    return interpreted.select(*OUTCOME_COLUMNS)

@@ -98,9 +98,15 @@ def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.latest_facts(IN.candidate_facts(interpreted(spark, data_dir)))
 
 
+def shared_outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW interpreted once into compact columns and checkpointed, for queries that read it several times."""
+    checkpoint_root(spark)
+    return IN.outcome_rows(interpreted(spark, data_dir)).checkpoint()
+
+
 def update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every landed payload: fact, superseded, filtered or rejected."""
-    rows = interpreted(spark, data_dir)
+    rows = shared_outcome_rows(spark, data_dir)
     outcomes = FA.update_outcomes(rows, FA.latest_facts(IN.candidate_facts(rows)))
     return outcomes.select("raw_event_id", "outcome", "reason")
 
@@ -475,7 +481,7 @@ def stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed payloads per landing run, outcome and reason."""
-    rows = interpreted(spark, data_dir)
+    rows = shared_outcome_rows(spark, data_dir)
     outcomes = FA.update_outcomes(rows, FA.latest_facts(IN.candidate_facts(rows)))
     return AN.reject_summary(outcomes)
 
