@@ -54,3 +54,20 @@ def test_fact_stream_equals_replay_upserted_into_stored_facts(spark, small, tmp_
     replayed = JB.replay_raw(replay_wh).select(*FA.FACT_COLUMNS)
     expected = FA.merge_facts(FA.current_facts(t.habits_logs), replayed)
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_feed_stream_recovers_from_a_failed_batch(spark, small, tmp_path):
+    pages = Tables(spark, small).feed_pages
+    batch = Warehouse.seed(spark, small, str(tmp_path / "batch"), ["raw_events"])
+    expected = sorted(tuple(r) for r in JB.land_feed(batch, pages, None, "b", "2026-04-15T02:00:00Z")
+                      .select(*COLS).collect())
+    wh = Warehouse.seed(spark, small, str(tmp_path / "stream"), ["raw_events", "habits"])
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    SL.land_poll_days(pages, landing, SL.poll_days(pages))
+    query = SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=4,
+                                 fail_after_append_of_batch=1)
+    with pytest.raises(Exception):
+        SJ.drain(query)
+    SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=4))
+    appended = wh.read("raw_events").where(F.col("run_id").startswith("stream__feed__"))
+    assert sorted(tuple(r) for r in appended.select(*COLS).collect()) == expected
