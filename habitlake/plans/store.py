@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ EXTRA_SCHEMAS = {
 }
 
 
+def _safe(label: str) -> str:
+    """A folder name for a label (run ids hold ':' and '+')."""
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", label)
+
+
 def _ddl(name: str) -> str:
     ddl = SCHEMAS.get(name) or EXTRA_SCHEMAS[name]
     if name == "habits_logs":
@@ -80,8 +85,13 @@ class Warehouse:
 
     # -- writes ---------------------------------------------------------------------------------
     def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` to a new staging folder and read it back, cutting its lineage."""
-        location = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+        """Write ``df`` to the staging folder of ``label`` and read it back, cutting its lineage.
+
+        Each step of a job stages under its own label; the next run of that
+        step overwrites the folder, so staging space stays bounded and no job
+        has to delete anything.
+        """
+        location = f"{self.root}/_staging/{_safe(label)}"
         df.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(df.schema).parquet(location)
 
@@ -113,7 +123,7 @@ class Warehouse:
     def replace_run_rejects(self, run_id: str, rejects: DataFrame) -> None:
         """Quarantine rows of one run (source, item, reason), replacing what a retry of it wrote before."""
         rows = rejects.select("source", "item", "reason", F.lit(run_id).alias("run_id"))
-        staged = self.stage(rows, "rejects")
+        staged = self.stage(rows, f"rejects-{run_id}")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.path("rejects")))
 
