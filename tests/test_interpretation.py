@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from habitlake.operators import interpret as IN
 from tests.builders import HABITS, frame, plan_text
