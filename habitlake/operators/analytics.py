@@ -225,3 +225,20 @@ def habit_streaks(facts: DataFrame, as_of: str | None = None) -> DataFrame:
         F.when(alive, F.col("_latest")).otherwise(F.lit(0)).cast("long").alias("current_streak"),
         "last_done", "streaks",
     )
+
+
+def weekday_profile(facts: DataFrame, year: str) -> DataFrame:
+    """Per user, habit and ISO weekday (1 = Monday) of one year: logged days, done days and done share in percent.
+
+    Shows which weekdays a habit tends to slip on. The share is rounded half
+    away from zero to 2 places on integers, like the month scores.
+    """
+    from habitlake.functions import numbers as N
+
+    first, nxt = f"{year}-01-01", f"{int(year) + 1}-01-01"
+    rows = facts.where((F.col("date") >= F.lit(first).cast("date")) & (F.col("date") < F.lit(nxt).cast("date")))
+    iso_weekday = (F.dayofweek("date") + 5) % 7 + 1
+    grouped = rows.groupBy("user_id", "habit_id", iso_weekday.alias("weekday")).agg(
+        F.count(F.lit(1)).alias("logged"), F.count_if(F.col("value") > 0).alias("done"))
+    return grouped.withColumn(
+        "done_share", N.hundredths(N.round_div(F.col("done") * 10000, F.col("logged")), 5))

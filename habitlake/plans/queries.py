@@ -618,3 +618,12 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def habit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and latest run of consecutive done days per user and habit, from the stored facts."""
     return AN.habit_streaks(FA.current_facts(_tables(spark, data_dir).habits_logs))
+
+
+def weekday_profile_for(spark: SparkSession, data_dir: str, year: str = "2025") -> DataFrame:
+    return AN.weekday_profile(FA.current_facts(_tables(spark, data_dir).habits_logs), year)
+
+
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Done share per user, habit and local weekday over 2025, from the stored facts."""
+    return weekday_profile_for(spark, data_dir)

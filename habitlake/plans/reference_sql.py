@@ -512,3 +512,15 @@ SELECT user_id, habit_id, max(days) AS longest_streak, CAST(arg_max(days, last)
        max(last) AS last_done, count(*) AS streaks
 FROM r GROUP BY user_id, habit_id
 """
+
+
+WEEKDAY_PROFILE_SQL = "WITH " + CURRENT_FACTS_CTE + r""",
+w AS (
+  SELECT user_id, habit_id, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS logged,
+         count(*) FILTER (WHERE value > 0) AS done
+  FROM cf WHERE date >= DATE '2025-01-01' AND date < DATE '2026-01-01' GROUP BY ALL
+)
+SELECT user_id, habit_id, weekday, logged, done,
+       CAST(CAST((done * 10000 * 2 + logged) // (2 * logged) AS DECIMAL(38,0)) / 100 AS DECIMAL(5,2)) AS done_share
+FROM w
+"""

@@ -44,6 +44,7 @@ PAIRS = {
     "duplicate_keys": R.DUPLICATE_KEYS_SQL,
     "domain_violations": R.DOMAIN_VIOLATIONS_SQL,
     "habit_streaks": R.HABIT_STREAKS_SQL,
+    "weekday_profile": R.WEEKDAY_PROFILE_SQL,
 }
 
 
