@@ -1 +1 @@
-"""DataFrame -> DataFrame operators of the check-in pipeline."""
+"""DataFrame -> DataFrame operators of the check-in processing."""

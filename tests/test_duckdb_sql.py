@@ -5,7 +5,7 @@ import os
 import pytest
 
 from habitlake.plans import queries as Q
-from habitlake.plans import reference_sql as R
+from habitlake.plans import duckdb_sql as R
 from tests import compare as C
 
 PAIRS = {
