@@ -220,7 +220,9 @@ def first_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    firsts = IG.first_per_message(keyed_updates(spark, data_dir))
+    """First copy of each batch message not yet in RAW; the batch is checkpointed once and read by each step."""
+    checkpoint_root(spark)
+    firsts = IG.first_per_message(keyed_updates(spark, data_dir)).checkpoint()
     return IG.new_messages(firsts, _tables(spark, data_dir).raw_events)
 
 
