@@ -309,6 +309,7 @@ def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- jobs over a scratch copy of the tables -------------------------------------------------------
 
 ALL_TABLES = ["feed_pages", "raw_events", "habits", "habits_logs", "monthly_progress", "monthly_report", "recipients"]
+DAILY_TABLES = ["raw_events", "habits", "habits_logs", "monthly_progress"]
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, label: str, tables: list[str] | None = None) -> Warehouse:
@@ -325,13 +326,13 @@ def land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily job end to end; returns the final habits_logs."""
-    wh = scratch_warehouse(spark, data_dir, "daily-load")
+    wh = scratch_warehouse(spark, data_dir, "daily-load", DAILY_TABLES)
     return JB.daily_load(wh, _tables(spark, data_dir).feed_pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
 
 
 def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily job stopped right after its RAW append and run again with the same run id."""
-    wh = scratch_warehouse(spark, data_dir, "daily-load-rerun")
+    wh = scratch_warehouse(spark, data_dir, "daily-load-rerun", DAILY_TABLES)
     pages = _tables(spark, data_dir).feed_pages
     try:
         JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF, stop_after="raw_append")
@@ -573,11 +574,12 @@ def _streamed_feed(spark: SparkSession, data_dir: str) -> Warehouse:
     pages = _tables(spark, data_dir).feed_pages
     landing = f"{wh.root}/_landing"
     checkpoint = f"{wh.root}/_checkpoints/feed"
-    days = SL.poll_days(pages)
-    half = len(days) // 2
-    for chunk in (days[:half], days[half:]):
-        SL.land_poll_days(pages, landing, chunk)
-        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed"))
+    groups = SL.day_groups(SL.poll_days(pages), 4)
+    half = len(groups) // 2
+    for session in (groups[:half], groups[half:]):
+        for group in session:
+            SL.land_poll_days(pages, landing, group)
+        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=3))
     return wh
 
 

@@ -63,7 +63,8 @@ def test_feed_stream_recovers_from_a_failed_batch(spark, small, tmp_path):
                       .select(*COLS).collect())
     wh = Warehouse.seed(spark, small, str(tmp_path / "stream"), ["raw_events", "habits"])
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    SL.land_poll_days(pages, landing, SL.poll_days(pages))
+    for group in SL.day_groups(SL.poll_days(pages), 3):
+        SL.land_poll_days(pages, landing, group)
     query = SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=4,
                                  fail_after_append_of_batch=1)
     with pytest.raises(Exception):
