@@ -63,9 +63,9 @@ def test_feed_stream_recovers_from_a_failed_batch(spark, small, tmp_path):
                       .select(*COLS).collect())
     wh = Warehouse.seed(spark, small, str(tmp_path / "stream"), ["raw_events", "habits"])
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    for group in SL.day_groups(SL.poll_days(pages), 3):
+    for group in SL.day_groups(SL.poll_days(pages), 1):
         SL.land_poll_days(pages, landing, group)
-    query = SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=4,
+    query = SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=2,
                                  fail_after_append_of_batch=1)
     with pytest.raises(Exception):
         SJ.drain(query)
