@@ -215,8 +215,8 @@ def read_text(df: DataFrame, text_col: str, prefix: str, rules: Rules = DEFAULT_
     )
 
 
-OUTCOME_COLUMNS = ["raw_event_id", "run_id", "received_at", "user_id", "update_id", "local_date", "habit_id", "value",
-                   "status", "reason"]
+OUTCOME_COLUMNS = ["raw_event_id", "run_id", "received_at", "user_id", "message_id", "update_id", "local_date",
+                   "habit_id", "value", "status", "reason"]
 
 
 def outcome_rows(interpreted: DataFrame) -> DataFrame:
@@ -225,3 +225,12 @@ def outcome_rows(interpreted: DataFrame) -> DataFrame:
     Checkpointing these once lets several consumers share one parse of RAW.
     """
     return interpreted.select(*OUTCOME_COLUMNS)
+
+
+def payload_quarantine(interpreted: DataFrame) -> DataFrame:
+    """Rejected payloads as quarantine rows (source, item, reason), the item being "user_id|message_id"."""
+    return interpreted.where(F.col("status") == "rejected").select(
+        F.lit("payload").alias("source"),
+        F.concat_ws("|", F.col("user_id").cast("string"), F.col("message_id")).alias("item"),
+        "reason",
+    )

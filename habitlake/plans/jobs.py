@@ -63,7 +63,7 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
     Landing again with the same inputs appends nothing, because every message
     key already in RAW is skipped.
     """
-    parsed = FD.parse_pages(FD.distinct_pages(pages))
+    parsed = wh.stage(FD.parse_pages(FD.distinct_pages(pages)), "pages")
     keyed = wh.stage(IG.since_cursor(FD.unnest_updates(parsed, with_keys=True), cursor), "updates")
     raw = wh.read("raw_events")
     fresh = IG.new_messages(IG.first_per_message(keyed), raw)
@@ -86,13 +86,6 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
 
 # -- facts ----------------------------------------------------------------------------------------
 
-def run_facts(raw: DataFrame, habits: DataFrame, run_id: str, rules: Rules = DEFAULT_RULES_CONFIG
-              ) -> tuple[DataFrame, DataFrame]:
-    """(reduced facts, rejected payloads) of one run's RAW rows."""
-    rows = IN.interpret_raw(raw.where(F.col("run_id") == F.lit(run_id)), habits, rules)
-    return FA.latest_facts(IN.candidate_facts(rows)), IN.rejected_payloads(rows)
-
-
 def upsert_fact_months(wh: Warehouse, new: DataFrame) -> DataFrame:
     """Merge reduced facts into habits_logs, rewriting only the months they touch; returns the merged rows."""
     months = _months_of(new)
@@ -104,23 +97,14 @@ def upsert_fact_months(wh: Warehouse, new: DataFrame) -> DataFrame:
     return wh.read_months("habits_logs", months)
 
 
-def payload_rejects(rejected: DataFrame, raw: DataFrame) -> DataFrame:
-    """Rejected payloads as quarantine rows keyed by chat and message id."""
-    keys = raw.select("raw_event_id", "message_id")
-    return rejected.join(keys, "raw_event_id").select(
-        F.lit("payload").alias("source"),
-        F.concat_ws("|", F.col("user_id").cast("string"), F.col("message_id")).alias("item"),
-        "reason",
-    )
-
-
 def load_run_facts(wh: Warehouse, run_id: str | None = None, rules: Rules = DEFAULT_RULES_CONFIG) -> DataFrame:
     """Interpret one run's payloads and upsert the facts; returns the stored rows of the keys it produced."""
     raw = wh.read("raw_events")
     run_id = run_id or latest_run(raw)
-    new, rejected = run_facts(raw, wh.read("habits"), run_id, rules)
-    new = wh.stage(new, "run-facts")
-    wh.replace_run_rejects(f"{run_id}#facts", payload_rejects(rejected, raw.where(F.col("run_id") == run_id)))
+    rows = wh.stage(IN.outcome_rows(IN.interpret_raw(raw.where(F.col("run_id") == F.lit(run_id)),
+                                                     wh.read("habits"), rules)), "run-rows")
+    new = wh.stage(FA.latest_facts(IN.candidate_facts(rows)), "run-facts")
+    wh.replace_run_rejects(f"{run_id}#facts", IN.payload_quarantine(rows))
     merged = upsert_fact_months(wh, new)
     return FA.merged_keys_only(FA.current_facts(merged), new)
 
@@ -230,8 +214,8 @@ def daily_load(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
 def replay_raw(wh: Warehouse, rules: Rules = DEFAULT_RULES_CONFIG) -> DataFrame:
     """Rebuild habits_logs from the whole RAW layer; returns the rebuilt facts."""
     raw = wh.read("raw_events")
-    rows = IN.interpret_raw(raw, wh.read("habits"), rules)
+    rows = wh.stage(IN.outcome_rows(IN.interpret_raw(raw, wh.read("habits"), rules)), "replay-rows")
     facts = wh.stage(FA.latest_facts(IN.candidate_facts(rows)), "replay")
-    wh.replace_run_rejects("replay", payload_rejects(IN.rejected_payloads(rows), raw))
+    wh.replace_run_rejects("replay", IN.payload_quarantine(rows))
     wh.overwrite("habits_logs", facts)
     return wh.read("habits_logs")
