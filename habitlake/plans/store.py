@@ -56,6 +56,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._present: set[str] = set()
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     # -- locations ------------------------------------------------------------------------------
@@ -63,11 +64,15 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table has been written (tables are never removed, so a yes is remembered)."""
+        if name in self._present:
+            return True
         try:
             self.spark.read.schema(_ddl(name)).parquet(self.path(name)).limit(0).collect()
-            return True
         except Exception:  # a missing folder is reported as an analysis error
             return False
+        self._present.add(name)
+        return True
 
     # -- reads ----------------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
