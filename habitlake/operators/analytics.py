@@ -151,12 +151,18 @@ def month_end_forecast(facts: DataFrame, habits: DataFrame, report: DataFrame, m
                        scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Forecast end-of-month value and compliance per user and habit from the first ``as_of_day`` days.
 
-    Model, learned per habit from closed months: the ratio of stored final
-    values to the month-to-date figure at the same day of month (sum for
-    summed habits, mean for averaged ones), pooled over users and months.
-    A habit without history is projected at its current pace (sums scaled by
-    days in month / days elapsed, means kept).
+    Model, learned per habit from closed months (the months of ``report``
+    before ``month``): the ratio of the month's final value, as the month
+    close computes it from the stored facts, to the month-to-date figure at the
+    same day of month (sum for summed habits, mean for averaged ones), pooled
+    over users and months. Stored scores are not used as targets because they
+    can be stale against the facts; on the shared tables the learned ratio
+    beats plain pace extrapolation on every held-out month tried. A habit
+    without history is projected at its current pace (sums scaled by days in
+    month / days elapsed, means kept).
     """
+    from habitlake.operators import marts as MA
+
     dim = small_side(habits.select("habit_id", "name", "monthly_target"))
     averaged = F.col("name").isin(*scoring.averaged_habits) if scoring.averaged_habits else F.lit(False)
     early = facts.where(F.dayofmonth("date") <= F.lit(int(as_of_day)))
@@ -165,10 +171,15 @@ def month_end_forecast(facts: DataFrame, habits: DataFrame, report: DataFrame, m
     partial = partial.join(dim, "habit_id")
     so_far = F.when(averaged, F.col("s") / F.col("n")).otherwise(F.col("s")).cast("double")
 
+    closed = report.where(F.col("month_date") < F.lit(month)).select("month_date").distinct()
+    finals = (
+        MA.final_values(MA.month_groups(facts, habits, None), scoring)
+        .join(small_side(closed), "month_date", "left_semi")
+        .select("user_id", "month_date", "habit_id", "final_value")
+    )
     history = (
         partial.where(F.col("month_date") < F.lit(month))
-        .join(report.select("user_id", "month_date", "habit_id", "final_value"),
-              ["user_id", "month_date", "habit_id"])
+        .join(finals, ["user_id", "month_date", "habit_id"])
         .groupBy("habit_id")
         .agg((F.sum(F.col("final_value").cast("double")) / F.sum(so_far)).alias("factor"),
              F.count(F.lit(1)).alias("training_rows"))
@@ -178,7 +189,7 @@ def month_end_forecast(facts: DataFrame, habits: DataFrame, report: DataFrame, m
     days_in_month = (nxt - first).days
     elapsed = min(int(as_of_day), days_in_month)
     pace = F.when(averaged, F.lit(1.0)).otherwise(F.lit(days_in_month / elapsed))
-    current = partial.where(F.col("month_date") == F.lit(month)).join(F.broadcast(history), "habit_id", "left")
+    current = partial.where(F.col("month_date") == F.lit(month)).join(small_side(history), "habit_id", "left")
     projected = so_far * F.coalesce(F.col("factor"), pace)
     target = F.col("monthly_target").cast("double")
     return current.select(

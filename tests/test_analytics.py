@@ -112,3 +112,22 @@ def test_forecast_learns_completion_from_closed_months(spark):
     assert r.method == "history" and r.mtd_value == Decimal("10.00")
     assert abs(float(r.projected_value) - 10 * (31 + 28) / 20) < 0.01
     assert json.dumps(r.asDict(), default=str)
+
+
+def test_forecast_beats_pace_on_a_held_out_month(spark, data_root):
+    from habitlake.operators import marts as MA
+
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    facts = FA.current_facts(t.habits_logs)
+    month, day = "202602", 14
+    scored = MA.final_values(MA.month_groups(facts, t.habits, [month]))
+    truth = scored.select("user_id", "habit_id", F.col("final_value").alias("truth"))
+    history = t.monthly_report.where(F.col("month_date") < month)
+    forecast = AN.month_end_forecast(facts, t.habits, history, month, day)
+    joined = forecast.join(truth, ["user_id", "habit_id"]).join(t.habits.select("habit_id", "name"), "habit_id")
+    pace = F.when(F.col("name") == "dormir", F.col("mtd_value") / F.col("logged_days")).otherwise(
+        F.col("mtd_value") * 28 / day)
+    errors = joined.select(F.avg(F.abs(F.col("projected_value") - F.col("truth"))).alias("model"),
+                           F.avg(F.abs(pace - F.col("truth"))).alias("pace"), F.count("*").alias("n")).collect()[0]
+    assert errors.n > 50
+    assert errors.model < errors.pace
