@@ -49,3 +49,16 @@ def test_month_partitions_are_pruned(spark, data_root, tmp_path):
     wh = Warehouse.seed(spark, d, str(tmp_path), ["habits_logs"])
     plan = plan_text(wh.read_months("habits_logs", ["202602"]))
     assert "PartitionFilters" in plan and "202602" in plan.split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_landed_row_ids_are_new_unique_uuids_and_repeatable(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    stamped = Q.stamp_raw(spark, d)
+    ids = [r.raw_event_id for r in stamped.select("raw_event_id").collect()]
+    assert ids and len(ids) == len(set(ids))
+    pattern = r"^[0-9a-f]{8}-[0-9a-f]{4}-3[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+    assert stamped.where(~F.col("raw_event_id").rlike(pattern)).count() == 0
+    existing = Tables(spark, d).raw_events.select("raw_event_id")
+    assert stamped.join(existing, "raw_event_id", "left_semi").count() == 0
+    again = sorted(r.raw_event_id for r in Q.stamp_raw(spark, d).select("raw_event_id").collect())
+    assert again == sorted(ids)
