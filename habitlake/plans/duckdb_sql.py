@@ -524,3 +524,43 @@ SELECT user_id, habit_id, weekday, logged, done,
        CAST(CAST((done * 10000 * 2 + logged) // (2 * logged) AS DECIMAL(38,0)) / 100 AS DECIMAL(5,2)) AS done_share
 FROM w
 """
+
+
+def _reading(text: str, prefix: str) -> str:
+    """Habit and truncated value read from one text column, as classify/checkmark/sleep rules do."""
+    token = f"CASE WHEN contains({text}, ' ') THEN split_part({text}, ' ', 2) END"
+    number = (
+        f"CASE WHEN regexp_full_match(coalesce({token}, ''), '(?i)[\\t\\n\\x0B\\f\\r ]*[+-]?(nan|inf|infinity)[\\t\\n\\x0B\\f\\r ]*') THEN NULL "
+        f"WHEN regexp_full_match(coalesce({token}, ''), '[\\t\\n\\x0B\\f\\r ]*[+-]?(([0-9](_?[0-9])*)?\\.[0-9](_?[0-9])*|[0-9](_?[0-9])*\\.?)([eE][+-]?[0-9](_?[0-9])*)?[\\t\\n\\x0B\\f\\r ]*') "
+        f"THEN try_cast(trim(replace({token}, '_', ''), chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DOUBLE) "
+        f"ELSE 0.0 END"
+    )
+    habit = (f"CASE WHEN contains({text}, 'gym') THEN 'gym' WHEN contains({text}, 'leer') THEN 'leer' "
+             f"WHEN contains({text}, 'ingles') THEN 'ingles' WHEN contains({text}, 'dormir') THEN 'dormir' END")
+    value = (f"CASE WHEN {habit} IN ('gym', 'leer', 'ingles') THEN CASE WHEN contains({text}, '✅') THEN 1 ELSE 0 END "
+             f"WHEN {habit} = 'dormir' AND isfinite({number}) THEN try_cast(trunc({number}) AS BIGINT) END")
+    return f"{habit} AS {prefix}habit, CAST({value} AS BIGINT) AS {prefix}value"
+
+
+IGNORED_EDITS_SQL = "WITH " + INTERPRETED_CTE + ", " + PAGES_CTE + r""",
+ed AS (
+  SELECT update_id,
+         coalesce(try_cast(json_extract_string(u, '$.edited_message.chat.id') AS BIGINT), 0) AS user_id,
+         CASE WHEN json_type(u, '$.edited_message.message_id') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+              THEN json_extract_string(u, '$.edited_message.message_id') END AS message_id,
+         CASE WHEN json_type(u, '$.edited_message.text') = 'VARCHAR'
+              THEN json_extract_string(u, '$.edited_message.text') END AS new_text
+  FROM un WHERE kind = 'edited_message'
+),
+orig AS (
+  SELECT user_id, message_id, text AS old_text FROM s WHERE text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, message_id ORDER BY p_update_id ASC NULLS LAST) = 1
+),
+rd AS (
+  SELECT e.update_id, e.user_id, e.message_id, """ + _reading("o.old_text", "old_") + ", " + _reading("e.new_text", "new_") + r"""
+  FROM ed e JOIN orig o ON o.user_id = e.user_id AND o.message_id = e.message_id
+  WHERE e.message_id IS NOT NULL AND e.new_text IS NOT NULL
+)
+SELECT update_id, user_id, message_id, old_habit, old_value, new_habit, new_value FROM rd
+WHERE old_habit IS DISTINCT FROM new_habit OR old_value IS DISTINCT FROM new_value
+"""

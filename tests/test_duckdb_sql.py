@@ -45,6 +45,7 @@ PAIRS = {
     "domain_violations": R.DOMAIN_VIOLATIONS_SQL,
     "habit_streaks": R.HABIT_STREAKS_SQL,
     "weekday_profile": R.WEEKDAY_PROFILE_SQL,
+    "ignored_edits": R.IGNORED_EDITS_SQL,
 }
 
 
