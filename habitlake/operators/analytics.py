@@ -253,3 +253,32 @@ def weekday_profile(facts: DataFrame, year: str) -> DataFrame:
         F.count(F.lit(1)).alias("logged"), F.count_if(F.col("value") > 0).alias("done"))
     return grouped.withColumn(
         "done_share", N.hundredths(N.round_div(F.col("done") * 10000, F.col("logged")), 5))
+
+
+def target_suggestions(facts: DataFrame, habits: DataFrame, month: str, months: int = 3,
+                       scoring: Scoring = DEFAULT_SCORING, accuracy: int = 10_000) -> DataFrame:
+    """Per habit: the final value the median user reached over the ``months`` months before ``month``.
+
+    Final values are computed from the stored facts as the month close does
+    (sum, or mean for averaged habits) per user and month; the median over all
+    (user, month) pairs comes from a percentile sketch, so the work stays
+    distributed however many users a habit has. ``suggested_target`` rounds it
+    half up to a whole number, next to today's target.
+    """
+    from habitlake.operators import marts as MA
+
+    first, _ = TM.month_bounds(month)
+    y, m = first.year, first.month
+    window = []
+    for _ in range(int(months)):
+        y, m = (y - 1, 12) if m == 1 else (y, m - 1)
+        window.append(f"{y:04d}{m:02d}")
+    finals = MA.final_values(MA.month_groups(facts, habits, window), scoring)
+    return finals.groupBy("habit_id", "name", "monthly_target").agg(
+        F.count(F.lit(1)).alias("user_months"),
+        F.countDistinct("user_id").alias("users"),
+        F.percentile_approx("final_value", 0.5, accuracy).cast("decimal(18,2)").alias("median_final"),
+    ).select(
+        "habit_id", "name", F.col("monthly_target").alias("current_target"), "user_months", "users",
+        "median_final", F.round(F.col("median_final"), 0).cast("int").alias("suggested_target"),
+    )

@@ -631,3 +631,13 @@ def weekday_profile_for(spark: SparkSession, data_dir: str, year: str = "2025")
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Done share per user, habit and local weekday over 2025, from the stored facts."""
     return weekday_profile_for(spark, data_dir)
+
+
+def target_suggestions_for(spark: SparkSession, data_dir: str, month: str = "202603", months: int = 3) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return AN.target_suggestions(FA.current_facts(t.habits_logs), t.habits, month, months)
+
+
+def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per habit, the monthly value the median user reached in the three months before March 2026."""
+    return target_suggestions_for(spark, data_dir)

@@ -131,3 +131,22 @@ def test_forecast_beats_pace_on_a_held_out_month(spark, data_root):
                            F.avg(F.abs(pace - F.col("truth"))).alias("pace"), F.count("*").alias("n")).collect()[0]
     assert errors.n > 50
     assert errors.model < errors.pace
+
+
+def test_target_suggestions_match_an_exact_median(spark, data_root):
+    from habitlake.operators import marts as MA
+
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    facts = FA.current_facts(t.habits_logs)
+    got = {r.habit_id: r for r in AN.target_suggestions(facts, t.habits, "202603", 3).collect()}
+    finals = MA.final_values(MA.month_groups(facts, t.habits, ["202512", "202601", "202602"])).collect()
+    by_habit = {}
+    for r in finals:
+        by_habit.setdefault(r.habit_id, []).append(r.final_value)
+    assert set(got) == set(by_habit)
+    for habit_id, values in by_habit.items():
+        values.sort()
+        n = len(values)
+        assert got[habit_id].user_months == n
+        positions = [i + 1 for i, v in enumerate(values) if v == got[habit_id].median_final]
+        assert any(abs(p - math.ceil(0.5 * n)) <= 0.01 * n + 1e-9 for p in positions)
