@@ -7,8 +7,8 @@ gets on a list. Texts that meet are compared by the union of their sketches, and
 shingle sets.
 
 Only the groups of linked documents are wanted, so a list of n similar texts isn't turned into all its pairs: each
-list's texts are first compared with one of them, which joins most into one group. After a few rounds, whatever is on
-one list but still in different groups is compared pair by pair.
+list's texts are first compared with its most typical one, which joins most into one group. After a few rounds, whatever is
+on one list but still in different groups is compared in full: pair by pair on short lists, in blocks on long ones.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from habitlake.llm.staging import read_table, stage
 
 RETAINED = 32
 ROUNDS = 2
+#: Lists with more texts than this are compared in blocks of so many texts.
+LONG_LIST = 64
+BLOCK = 1024
 
 
 def least_shared(threshold_pct: int, retained: int = RETAINED) -> int:
@@ -59,8 +62,9 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def inverted_lists(texts: DataFrame, threshold_pct: int) -> DataFrame:
-    """(value, id, n_shingles): the rarest retained hashes of each text, if other texts retain them too.
+    """(value, id, n_shingles, odd): the rarest retained hashes of each text, if other texts retain them too.
 
+    ``odd`` orders the texts: the more often others retain a text's hashes, the smaller it is.
     With s hashes retained, of which two similar texts share c, their first common one in order of frequency is among
     the s - c + 1 rarest of either. Hashes that no other text retains are the rarest and need no list.
     """
@@ -69,14 +73,15 @@ def inverted_lists(texts: DataFrame, threshold_pct: int) -> DataFrame:
     least = F.greatest(F.lit(1), F.floor(F.col("s") * least_shared(threshold_pct) / RETAINED)).cast("int")
     return (each.join(shared, "value").groupBy("id", "n_shingles", "s")
             .agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("common"))
-            .select("id", "n_shingles", F.explode(F.slice("common", F.lit(1), F.greatest(
+            .select("id", "n_shingles", F.aggregate("common", F.lit(0).cast("long"), lambda t, x: t - x["n"]).alias("odd"),
+                    F.explode(F.slice("common", F.lit(1), F.greatest(
                 F.lit(0), F.size("common") - least + 1))).alias("at"))
-            .select("at.value", "id", "n_shingles"))
+            .select("at.value", "id", "n_shingles", "odd"))
 
 
-def _alike(sets: dict, a, b, threshold_pct: int) -> bool:
-    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-    return 100 * both >= threshold_pct * (len(sets[a]) + len(sets[b]) - both)
+def _alike(a: np.ndarray, b: np.ndarray, threshold_pct: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= threshold_pct * (len(a) + len(b) - both)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
@@ -104,37 +109,95 @@ def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, width: int, t
                 if a != last or known is None:
                     last, known = a, next(shingle_sets(batch.column("text_a").slice(k, 1), width))
                 other = next(shingle_sets(batch.column("text_b").slice(k, 1), width))
-                keep.append(_alike({0: known, 1: other}, 0, 1, threshold_pct))
+                keep.append(_alike(known, other, threshold_pct))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, near.schema)
 
 
+def _common_counts(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each set of ``b``."""
+    values, at = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    owner = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in (*a, *b)])
+    shared = np.flatnonzero(np.bincount(at) > 1)
+    place = np.full(len(values), -1)
+    place[shared] = np.arange(len(shared))
+    out = np.zeros((len(a), len(b)), np.float32)
+    for k in range(0, len(shared), width):
+        has = np.zeros((len(a) + len(b), width), np.float32)
+        here = (place[at] >= k) & (place[at] < k + width)
+        has[owner[here], place[at][here] - k] = 1
+        out += has[:len(a)] @ has[len(a):].T
+    return out
+
+
+def compared_in_blocks(rest: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
+    """Links (a, b) between texts that share a long list but lie in different groups.
+
+    ``rest`` has (value, n, id, group, main). Texts outside a list's main group meet all texts of the list. Both are
+    dealt into blocks, and each pair of blocks is compared on full shingle sets by one step of one task. A text gets one
+    link to each other group of a block at most.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    sides = rest.filter("group != main").select("value", own.alias("x"), every.alias("y"), F.lit(True).alias("asks"), "id", "group"
+        ).unionByName(rest.select("value", every.alias("x"), own.alias("y"), F.lit(False).alias("asks"), "id", "group"))
+    kind = rest.schema["id"].dataType.simpleString()
+
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(
+                [one.tobytes() for one in shingle_sets(batch.column("text"), width)], pa.binary())], ["id", "shingles"])
+
+    sets = docs.select("id", "text").join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(
+        as_sets, f"id {kind}, shingles binary")
+
+    def linked(key: tuple, block: pa.Table) -> pa.Table:
+        asks = block["asks"].to_numpy()
+        sets = [np.frombuffer(x, "<u8") for x in block["shingles"].to_pylist()]
+        ids, groups = block["id"].to_numpy(), block["group"].to_numpy()
+        a, b = np.flatnonzero(asks), np.flatnonzero(~asks)
+        out: list[tuple] = []
+        if len(a) and len(b):
+            both = _common_counts([sets[i] for i in a], [sets[i] for i in b])
+            sizes = np.array([len(x) for x in sets])
+            near = (100 * both >= threshold_pct * (sizes[a][:, None] + sizes[b] - both)) & (groups[a][:, None] != groups[b])
+            for k in np.flatnonzero(near.any(1)):
+                hits = b[near[k]]
+                out += [(ids[a[k]], ids[i]) for i in hits[np.unique(groups[hits], return_index=True)[1]]]
+        return pa.table({"a": pa.array([x for x, _ in out], block["id"].type), "b": pa.array([y for _, y in out], block["id"].type)})
+
+    return sides.join(sets, "id").groupBy("value", "x", "y").applyInArrow(linked, f"a {kind}, b {kind}")
+
+
 def links(texts: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
     """(a, b): enough links between similar texts to join every group of them."""
     lists = stage(inverted_lists(texts, threshold_pct), "sketch-lists")
     fits = lambda x, y: 100 * F.least(x, y) >= threshold_pct * F.greatest(x, y)
-    found = None
-    group = lists.withColumn("group", F.col("id"))
+    found, group = None, lists.withColumn("group", F.col("id"))
     for k in range(ROUNDS + 1):
-        order = F.struct(F.xxhash64("id", F.lit(k)), "id", "n_shingles", "group")
-        first = group.groupBy("value").agg(F.min(order).alias("f"), F.min("group").alias("low"), F.max("group").alias("high")
-                                           ).filter("low < high").select("value", "f")
-        others = group.join(first, "value").filter(F.col("group") != F.col("f.group"))
+        order = F.struct(F.lit(0) if k else F.col("odd"), F.xxhash64("id", F.lit(k)), "id", "n_shingles", "group")
+        split = group.groupBy("value").agg(
+            F.min(order).alias("f"), F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")
+        ).filter("low < high").select("value", "f", "n")
         if k < ROUNDS:
-            pairs = others.select(F.col("f.id").alias("a"), F.col("id").alias("b"), F.col("f.n_shingles").alias("n"),
-                                  "n_shingles")
+            pairs = group.join(split, "value").filter(F.col("group") != F.col("f.group")).select(
+                F.col("f.id").alias("a"), F.col("id").alias("b"), F.col("f.n_shingles").alias("m"), "n_shingles")
         else:
-            rest = others.select("value", F.col("id").alias("b"), F.col("group").alias("g"), F.col("n_shingles").alias("n"),
-                                 F.col("f.group").alias("main"))
-            pairs = rest.join(group, "value").filter(
-                (F.col("group") != F.col("g")) & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("b")))
-            ).select(F.col("id").alias("a"), "b", "n", "n_shingles")
-        new = confirmed(pairs.filter(fits(F.col("n"), F.col("n_shingles"))), texts, docs, width, threshold_pct)
+            rest = stage(group.join(split, "value").select("value", "n", "id", "n_shingles", "group",
+                                                           F.col("f.group").alias("main")), "sketch-rest")
+            short = rest.filter(F.col("n") <= LONG_LIST)
+            pairs = short.select("value", F.col("id").alias("a"), F.col("group").alias("g"), F.col("n_shingles").alias("m")
+                                 ).join(short, "value").filter((F.col("group") != F.col("g")) & (F.col("a") < F.col("id"))
+                                                               ).select("a", F.col("id").alias("b"), "m", "n_shingles")
+        new = confirmed(pairs.filter(fits(F.col("m"), F.col("n_shingles"))), texts, docs, width, threshold_pct)
+        if k == ROUNDS:
+            new = new.unionByName(compared_in_blocks(rest.filter(F.col("n") > LONG_LIST), docs, width, threshold_pct))
         found = stage(new if found is None else found.unionByName(new), "sketch-links")
         if k < ROUNDS:
             group = lists.join(components(found).withColumnRenamed("node", "id"), "id", "left").select(
-                "value", "id", "n_shingles", F.coalesce("component", "id").alias("group"))
+                "value", "id", "n_shingles", "odd", F.coalesce("component", "id").alias("group"))
     return found
 
 
