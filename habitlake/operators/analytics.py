@@ -181,7 +181,7 @@ def month_end_forecast(facts: DataFrame, habits: DataFrame, report: DataFrame, m
         partial.where(F.col("month_date") < F.lit(month))
         .join(finals, ["user_id", "month_date", "habit_id"])
         .groupBy("habit_id")
-        .agg((F.sum(F.col("final_value").cast("double")) / F.sum(so_far)).alias("factor"),
+        .agg(F.try_divide(F.sum(F.col("final_value").cast("double")), F.sum(so_far)).alias("factor"),
              F.count(F.lit(1)).alias("training_rows"))
         .where(F.col("factor").isNotNull() & ~F.isnan("factor"))
     )

@@ -109,14 +109,13 @@ def interpret_fields(fields: DataFrame, habits: DataFrame, rules: Rules = DEFAUL
     if rules.truncate:
         whole = F.when(is_done, F.col("mark_value").cast("long")).when(is_measured, truncate_to_long(F.col("number")))
         finite = whole.isNotNull()
-        in_range = F.abs(whole) <= F.lit(VALUE_LIMIT).cast("decimal(5,2)")
-        value = F.when(finite & in_range, whole.cast("decimal(5,2)"))
     else:
         exact = F.when(is_done, F.col("mark_value").cast("double")).otherwise(F.col("number"))
         finite = exact.isNotNull() & ~F.isnan(exact) & (F.abs(exact) < float("inf"))
-        whole = exact.try_cast("decimal(7,2)")
-        in_range = F.abs(whole) <= F.lit(VALUE_LIMIT).cast("decimal(5,2)")
-        value = F.when(finite & in_range, whole.cast("decimal(5,2)"))
+        whole = exact.try_cast("decimal(7,2)")  # NULL when it is far out of range
+    limit = F.lit(VALUE_LIMIT).cast("decimal(5,2)")
+    in_range = F.coalesce(whole.between(-limit, limit), F.lit(False))
+    value = F.when(finite & in_range, whole.cast("decimal(5,2)"))
 
     matched = habit.isNotNull()
     reason = (

@@ -75,7 +75,7 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
             F.lit("update").alias("source"), F.col("update_id").cast("string").alias("item"), "reason"
         )
     )
-    wh.replace_run_rejects(f"{run_id}#feed", rejects)
+    wh.add_run_rejects(f"{run_id}#feed", rejects)
     _checkpoint(stop_after, "before_raw_write")
     wh.append("raw_events", stamped)
     _checkpoint(stop_after, "raw_append")
@@ -144,9 +144,9 @@ def close_months(wh: Warehouse, months: Sequence[str], as_of: Instant, scoring:
     rejects = MA.compliance_rejects(scored).select(
         F.lit("score").alias("source"),
         F.concat_ws("|", F.col("user_id").cast("string"), "month_date", F.col("habit_id").cast("string")).alias("item"),
-        "reason",
+        "reason", F.concat(F.lit("close#"), "month_date").alias("run_id"),
     )
-    wh.replace_run_rejects("close#" + ",".join(months), rejects)
+    wh.replace_rejects([f"close#{m}" for m in months], rejects, "rejects-close")
     wh.replace_months("monthly_report", merged)
     return wh.read_months("monthly_report", months)
 
@@ -190,7 +190,7 @@ def monthly_mailing(wh: Warehouse, as_of: Instant | None, month: str | None = No
         F.lit("invalid_address").alias("reason"),
     )
     wh.replace_run_rejects(f"mailing#{month}", invalid)
-    wh.replace_months("outbox", outbox)
+    wh.replace_months("outbox", outbox, [month])
     return wh.read_months("outbox", [month])
 
 

@@ -331,13 +331,14 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily job stopped right after its RAW append and run again with the same run id."""
+    """Daily job stopped at each of its writes in turn and run again with the same run id."""
     wh = scratch_warehouse(spark, data_dir, "daily-load-rerun", DAILY_TABLES)
     pages = _tables(spark, data_dir).feed_pages
-    try:
-        JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF, stop_after="raw_append")
-    except JB.JobStopped:
-        pass
+    for point in JB.STOP_POINTS:
+        try:
+            JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF, stop_after=point)
+        except JB.JobStopped:
+            continue
     return JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
 
 
@@ -575,7 +576,7 @@ def _streamed_feed(spark: SparkSession, data_dir: str) -> Warehouse:
     landing = f"{wh.root}/_landing"
     checkpoint = f"{wh.root}/_checkpoints/feed"
     groups = SL.day_groups(SL.poll_days(pages), 4)
-    half = len(groups) // 2
+    half = -(-len(groups) // 2)
     for session in (groups[:half], groups[half:]):
         for group in session:
             SL.land_poll_days(pages, landing, group)

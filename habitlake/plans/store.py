@@ -8,6 +8,8 @@
   then replaces only those month partitions (dynamic partition overwrite), so
   a failed job leaves the table as it was and untouched months are never
   rewritten.
+* A warehouse can stand on the stored tables of another folder. It reads those in
+  place and writes only new RAW rows and replaced months to its own folder.
 * The feed cursor is a one-row table written after the RAW append succeeds.
 * Quarantined rows go to ``rejects``, partitioned by the run that produced
   them, and are replaced when that run is retried.
@@ -16,13 +18,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlake.functions import time as TM
 from habitlake.sources.tables import COLUMNS, SCHEMAS, read_table
 
+FILES_PER_MONTH = 16
 MONTH_PARTITIONED = ("habits_logs", "monthly_progress", "monthly_report", "outbox")
 
 EXTRA_SCHEMAS = {
@@ -50,26 +55,42 @@ def _columns(name: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in EXTRA_SCHEMAS[name].split(",")]
 
 
+def _month(name: str) -> Column:
+    return TM.month_key(F.col("date")) if name == "habits_logs" else F.col("month_date")
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows dealt by month and user, so that a month gets a few files rather than one from every task."""
+    return df.repartition("month_date", F.pmod(F.hash("user_id"), F.lit(FILES_PER_MONTH)))
+
+
 class Warehouse:
     """The stored tables of one deployment under a root folder (any Hadoop file system URI)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None, base_tables: Iterable[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_dir = base_dir
+        self._base = set(base_tables)
         self._present: set[str] = set()
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     # -- locations ------------------------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        """Whether the table has been written (tables are never removed, so a yes is remembered)."""
+        """Whether this warehouse has written the table (tables are never removed, so a yes is remembered).
+
+        Only a missing folder means no. Any other failure to read is raised: taken for an empty table, it would let an
+        upsert replace stored months with new rows alone.
+        """
         if name in self._present:
             return True
         try:
             self.spark.read.schema(_ddl(name)).parquet(self.path(name)).limit(0).collect()
-        except Exception:  # a missing folder is reported as an analysis error
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         self._present.add(name)
         return True
@@ -77,16 +98,40 @@ class Warehouse:
     # -- reads ----------------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns (partition columns dropped when not declared)."""
+        own = self._own(name)
+        if name not in self._base:
+            return self.spark.createDataFrame([], _ddl(name)).select(*_columns(name)) if own is None else own.select(
+                *_columns(name))
+        base = read_table(self.spark, self.base_dir, name)
+        if own is None:
+            return base
+        if name in MONTH_PARTITIONED:
+            replaced = [r.month_date for r in own.select("month_date").distinct().collect()]  # a row for each month
+            base = base.where(~_month(name).isin(*replaced) | _month(name).isNull()) if replaced else base
+        return base.unionByName(own.select(*_columns(name)))
+
+    def _own(self, name: str) -> DataFrame | None:
+        """What this warehouse has written of the table, marker rows included only where months are counted."""
         if not self.exists(name):
-            return self.spark.createDataFrame([], _ddl(name)).select(*_columns(name))
-        return self.spark.read.schema(_ddl(name)).parquet(self.path(name)).select(*_columns(name))
+            return None
+        rows = self.spark.read.schema(_ddl(name)).parquet(self.path(name))
+        return rows.where(F.col("source").isNotNull()) if name == "rejects" else rows
 
     def read_months(self, name: str, months: list[str]) -> DataFrame:
         """Rows of the given month partitions only (partition pruning on month_date)."""
-        if not self.exists(name):
+        own = self._own(name)
+        if name in self._base:
+            rows = self.read(name)
+            if name != "habits_logs":
+                return rows.where(F.col("month_date").isin(*months))
+            spans = [TM.month_bounds(m) for m in months]  # ranges of dates reach the scan; months of dates don't
+            inside = F.lit(False)
+            for first, after in spans:
+                inside = inside | ((F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(after)))
+            return rows.where(inside)
+        if own is None:
             return self.read(name)
-        df = self.spark.read.schema(_ddl(name)).parquet(self.path(name))
-        return df.where(F.col("month_date").isin(*months)).select(*_columns(name))
+        return own.where(F.col("month_date").isin(*months)).select(*_columns(name))
 
     # -- writes ---------------------------------------------------------------------------------
     def stage(self, df: DataFrame, label: str) -> DataFrame:
@@ -118,17 +163,42 @@ class Warehouse:
         if name in MONTH_PARTITIONED:
             writer = writer.partitionBy("month_date")
         writer.parquet(self.path(name))
+        self._base.discard(name)
 
-    def replace_months(self, name: str, df: DataFrame) -> None:
-        """Replace the month partitions present in ``df`` with its rows; other months stay."""
+    def replace_months(self, name: str, df: DataFrame, months: Iterable[str] = ()) -> None:
+        """Replace the month partitions present in ``df`` with its rows; other months stay.
+
+        Of ``months``, those without a row are emptied.
+        """
         staged = self.stage(self._with_partition(name, df), name)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if months := set(months):
+            full = {r.month_date for r in staged.select("month_date").distinct().collect()}
+            for month in months - full:
+                (staged.drop("month_date").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .parquet(f"{self.path(name)}/month_date={month}"))
+        (_by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_date").parquet(self.path(name)))
 
     def replace_run_rejects(self, run_id: str, rejects: DataFrame) -> None:
         """Quarantine rows of one run (source, item, reason), replacing what a retry of it wrote before."""
-        rows = rejects.select("source", "item", "reason", F.lit(run_id).alias("run_id"))
-        staged = self.stage(rows, f"rejects-{run_id}")
+        self.replace_rejects([run_id], rejects.withColumn("run_id", F.lit(run_id)), f"rejects-{run_id}")
+
+    def add_run_rejects(self, run_id: str, rejects: DataFrame) -> None:
+        """Quarantine rows of one run, keeping those that an earlier attempt at it found.
+
+        A retry of a landing no longer sees what is landed already, so what it finds is only a part.
+        """
+        columns = ["source", "item", "reason"]
+        before = self.read("rejects").where(F.col("run_id") == F.lit(run_id)).select(*columns)
+        self.replace_run_rejects(run_id, before.unionByName(rejects.select(*columns)).distinct())
+
+    def replace_rejects(self, run_ids: Iterable[str], rejects: DataFrame, label: str) -> None:
+        """Replace the quarantine rows of all ``run_ids`` with ``rejects`` (source, item, reason, run_id).
+
+        A marker row without a source goes to each run, so a run that rejects nothing any more loses its old rows.
+        """
+        markers = self.spark.createDataFrame([(None, None, None, r) for r in run_ids], EXTRA_SCHEMAS["rejects"])
+        staged = self.stage(rejects.select("source", "item", "reason", "run_id").unionByName(markers), label)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.path("rejects")))
 
@@ -148,12 +218,5 @@ class Warehouse:
     # -- setup ----------------------------------------------------------------------------------
     @classmethod
     def seed(cls, spark: SparkSession, data_dir: str, root: str, tables: list[str]) -> "Warehouse":
-        """Copy tables of a data directory into the warehouse layout."""
-        wh = cls(spark, root)
-        for name in tables:
-            df = read_table(spark, data_dir, name)
-            writer = wh._with_partition(name, df).write.mode("overwrite")
-            if name in MONTH_PARTITIONED:
-                writer = writer.partitionBy("month_date")
-            writer.parquet(wh.path(name))
-        return wh
+        """A warehouse that stands on ``tables`` of a data directory, which stay as they are."""
+        return cls(spark, root, data_dir, tables)

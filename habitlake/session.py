@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -32,22 +33,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: local days are derived from UTC instants."""
+    """Pin what results depend on: UTC instants, and the last value of a key that JSON text repeats."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only when the
-    session has none (a local run or a test) is a fresh folder created and set.
+    Taken from ``spark.checkpoint.dir`` as the cluster sets it. A local session
+    without one gets a fresh folder; a cluster's machines share no such folder,
+    so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="habitlake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
