@@ -116,9 +116,9 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = LABE
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return with_statistics(texts).filter(~base_failed()).select(
+    return stage(with_statistics(texts).select(
         (F.col("row.quality") == 0).alias("bad"), (F.pmod(F.xxhash64("row.doc_id", F.lit("grow")), F.lit(3)) != 0)
-        .alias("grow"), *FEATURES)
+        .alias("grow"), base_failed().alias("base_failed"), *FEATURES), "labelled-statistics").filter("not base_failed")
 
 
 def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
@@ -172,7 +172,6 @@ def learn_rules(rows: DataFrame, max_rules: int = 12, max_conditions: int = 4) -
     and ``MIN_PRECISION`` of what it covers is bad; then the rows it covers leave. With no labels, or labels of one
     kind only, the list is empty and rejects nothing.
     """
-    rows = stage(rows, "labelled-statistics")
     cuts, rules = _thresholds(rows), []
     interval = lambda f: F.size(F.filter(F.array(*map(F.lit, cuts[f])), lambda cut: cut <= F.col(f)))
     rows = stage(rows.coalesce(4).withColumn("intervals", F.array(*map(interval, FEATURES))), "labelled-intervals")
@@ -222,7 +221,9 @@ def learned_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> list[R
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the base limits and every learned rule, with their own columns only."""
-    return judge(docs, learned_rules(spark, docs, data_dir)).filter("kept").select("row.*")
+    judged = judge(docs, learned_rules(spark, docs, data_dir))
+    # Spark moves a filter below plain projections and would then compute the statistics anew for each word.
+    return judged.select("row", F.inline_outer(F.array(F.struct("kept")))).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
