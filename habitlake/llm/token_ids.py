@@ -2,7 +2,7 @@
 
 The ids are those that the ``tokenizers`` library gives for ``byte_bpe_50k.json`` without special tokens. They are
 computed from the same vocabulary's rank file with ``tiktoken``, which takes a fifth of the time; the tests compare the
-two. A special token's string in a text is ordinary text.
+two. The vocabulary's added token counts as one id wherever its string stands in a text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from functools import lru_cache
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts split before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The token that the vocabulary file adds to the ranks.
+ADDED = {"<|endoftext|>": 50256}
 #: Stands after each document.
 END = 0
 
@@ -32,10 +34,10 @@ def encoder(path: str) -> Callable[[str | None], array]:
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode = Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED).encode
 
     def ids(text: str | None) -> array:
-        out = array("I", encode(text) if text else ())
+        out = array("I", encode(text, allowed_special="all") if text else ())
         out.append(END)
         return out
 

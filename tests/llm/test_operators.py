@@ -126,7 +126,6 @@ def test_ids_are_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     encode = token_ids.encoder(token_ids.vocabulary_path())
     for text in [t or "" for t in ODD] + [prose(200), "it's  <|endoftext|>  x\n\n\ty"]:
         assert encode(text).tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
