@@ -1,17 +1,22 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page is a stream of tags and text slots. Streams of one host are aligned one after the other into a wrapper, a regular
-expression without unions: runs of equal parts become repeated groups, what only some pages have becomes optional, and
-text stays a slot. The wrapper tells which region of the host's pages holds the article: the one with the most text that
-isn't navigation, advertising, a form or comments. Each page's text is then read from that region.
+A page is a stream of texts, each with the tags around it. Streams of one host are aligned one after the other into a
+wrapper, a regular expression without unions: text that stays the same from page to page is template, text that varies
+becomes a slot, runs of slots are one repeated slot, and what only some pages have is optional. Each page's text is then
+read from the slots, without navigation, advertising, forms and comments beside the article.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,74 +30,101 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 #: Elements that divide a page into regions, and the other ones that begin and end a block of text.
 REGIONS = frozenset("body main article section div nav header footer aside form table ul ol dl figure".split())
 BLOCKS = REGIONS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th caption figcaption address hr html head".split())
-#: Regions that never hold an article, by element and by the words in their class, id or role.
+#: Regions that stand beside an article, by element and by the words in their class, id or role. Words such as
+#: ``has-sidebar`` tell of another region.
 ASIDE = frozenset("nav header footer aside form head button select".split())
 ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|comments?"
+    r"(?:^|[\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*"
+    r"|breadcrumbs?|sidebar|side|footer|header|comments?"
     r"|respon[ds]\w*|replies|disqus|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing"
     r"|social|related|recommend\w*|widget|search|copyright|contentinfo|complementary|navigation)(?=$|[\s_-])", re.I)
-TEXT = "#"
+#: Text is template if it stays the same on so many pages, and on most of those that have its place.
+TEMPLATE_PAGES = 3
+#: A task keeps the wrappers of so many hosts before it hands them on.
+HOSTS = 2_000
 
 
-def regions_and_texts(html: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
-    """(region, block number, text) for each run of text outside scripts, styles, titles and comments.
+class Element(NamedTuple):
+    """A dividing element: its name, its name with the classes that other pages share, and where it begins."""
 
-    A region is the path of dividing elements, with class, id and role. Unclosed elements end with the one around them.
+    name: str
+    place: str
+    aside: bool
+    at: int
+
+
+def element(name: str, attributes: str, at: int) -> Element:
+    """Ids and words with digits differ from page to page, so they aren't part of the place."""
+    marks = [(m[0][:2].lower() == "id", m[1].strip("\"'")) for m in NAMED.finditer(attributes)]
+    shared = () if name in ("body", "main", "article") else sorted(
+        {w for is_id, words in marks if not is_id for w in words.split() if not re.search(r"\d", w)})
+    return Element(name, " ".join((name, *shared)), name in ASIDE or any(ASIDE_WORDS.search(words) for _, words in marks), at)
+
+
+def text_blocks(html: str) -> list[tuple[tuple[Element, ...], str]]:
+    """(elements around it, clean text) for each block of text outside scripts, styles, titles and comments.
+
+    Unclosed elements end with the one around them.
     """
-    path: list[tuple[str, str]] = []
-    block, at = 0, 0
+    path: list[Element] = []
+    out: list[tuple[tuple[Element, ...], str]] = []
+    held: list[str] = []
+    at = 0
+
+    def end_block() -> None:
+        if text := " ".join(unescape("".join(held)).split()):
+            out.append((tuple(path), text))
+        held.clear()
+
     for m in TOKEN.finditer(html):
         if m.start() > at:
-            yield tuple(s for _, s in path), block, html[at:m.start()]
+            held.append(html[at:m.start()])
         at = m.end()
         if not m[3]:
             continue
         name = m[3].lower()
         if name in BLOCKS or name in ASIDE:
-            block += 1
+            end_block()
         elif name == "br":
-            yield tuple(s for _, s in path), block, " "
+            held.append(" ")
         if name in REGIONS or name in ASIDE:
             if m[2]:
-                if any(name == n for n, _ in path):
-                    while path.pop()[0] != name:
+                if any(name == e.name for e in path):
+                    while path.pop().name != name:
                         pass
             elif not m[4].endswith("/"):
-                marks = " ".join(x.strip("\"'") for x in NAMED.findall(m[4]))
-                path.append((name, f"{name} {marks}".strip()))
-    if at < len(html):
-        yield tuple(s for _, s in path), block, html[at:]
-
-
-def beside(region: tuple[str, ...]) -> bool:
-    """Whether a region is known not to hold an article."""
-    return any(part.split(" ", 1)[0] in ASIDE or ASIDE_WORDS.search(part.partition(" ")[2]) for part in region)
-
-
-def stream(html: str) -> list[str]:
-    """The page as a stream of region names and text slots; equal neighbours are one repeated part, marked ``+``."""
-    out: list[str] = []
-    for region, _, text in regions_and_texts(html):
-        part = "/".join(region) + (TEXT if text.strip() else "")
-        if part.endswith(TEXT):
-            if out and out[-1].rstrip("+") == part:
-                out[-1] = part + "+"
-            else:
-                out.append(part)
+                path.append(element(name, m[4], m.start()))
+    held.append(html[at:])
+    end_block()
     return out
 
 
-def aligned(wrapper: list[str], page: list[str]) -> list[str]:
-    """The wrapper, widened to match ``page``: parts that only one of them has become optional, marked ``?``."""
-    bare = lambda parts: [p.rstrip("+?") for p in parts]
-    out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, bare(wrapper), bare(page), autojunk=False).get_opcodes():
+def part_of(path: tuple[Element, ...], text: str) -> tuple[str, str]:
+    """A text's place and a checksum of it, as wrappers hold them."""
+    return "/".join(e.place for e in path), blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def aligned(a: list, b: list) -> list:
+    """The wrapper that matches all pages of both. Parts are (place, checksum, pages); a slot's checksum is empty."""
+    out: list = []
+
+    def put(place: str, text: str, pages: int) -> None:
+        if text or not out or tuple(out[-1][:2]) != (place, ""):
+            out.append((place, text, pages))
+
+    bare = lambda parts: [tuple(p[:2]) for p in parts]
+    for kind, i, j, k, m in SequenceMatcher(None, bare(a), bare(b), autojunk=False).get_opcodes():
         if kind == "equal":
-            for x, y in zip(wrapper[a:b], page[c:d], strict=True):
-                marks = "".join(m for m in "+?" if m in x[-2:] or m in y[-2:])
-                out.append(x.rstrip("+?") + marks)
+            for x, y in zip(a[i:j], b[k:m], strict=True):
+                put(x[0], x[1], x[2] + y[2])
         else:
-            out += [p.rstrip("?") + "?" for p in (*wrapper[a:b], *page[c:d])]
+            varied = dict.fromkeys({p[0] for p in a[i:j]} & {p[0] for p in b[k:m]}, True)
+            for place, text, pages in (*a[i:j], *b[k:m]):
+                if place not in varied:
+                    put(place, text, pages)
+                elif varied[place]:
+                    put(place, "", 0)
+                    varied[place] = False
     return out
 
 
@@ -102,59 +134,87 @@ def host_of(url):
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, article) from all rows of ``pages`` (host, html).
+    """(host, template) from all rows of ``pages`` (host, html): the texts that a host's pages repeat, as JSON.
 
-    Pages with equal streams count as one with their text lengths summed, so a host of any size comes down to the few
-    layouts that it uses. ``article`` is the region with the most text; its inner regions belong to it.
+    Each task aligns the pages that it reads. Only its wrappers are sent on, and are aligned in groups before the last
+    alignment, so a host of any size is spread over all tasks.
     """
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[list, Counter]] = {}
+
+        def handed_on() -> pa.RecordBatch:
+            rows = [pa.array(list(known), pa.string()), pa.array([json.dumps(x) for x in known.values()], pa.string())]
+            known.clear()
+            return pa.RecordBatch.from_arrays(rows, ["host", "wrapper"])
+
         for batch in batches:
-            hosts, streams, places, sizes = [], [], [], []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                html = html.as_py() or ""
-                held: dict[str, int] = {}
-                for region, _, text in regions_and_texts(html):
-                    if not beside(region):
-                        held["/".join(region)] = held.get("/".join(region), 0) + len(text.strip())
-                parts = "\n".join(stream(html))
-                for place, size in (held or {"": 0}).items():
-                    hosts.append(host), streams.append(parts), places.append(place), sizes.append(size)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(streams, pa.string()), pa.array(
-                places, pa.string()), pa.array(sizes, pa.int64())], ["host", "stream", "place", "size"])
-
-    layouts = pages.select("host", "html").mapInArrow(streamed, "host string, stream string, place string, size long").groupBy(
-        "host", "stream", "place").agg(F.sum("size").alias("size"))
+                page = [(*part_of(path, text), 1) for path, text in text_blocks(html.as_py() or "")]
+                wrapper, places = known.get(host, (None, Counter()))
+                places.update({p[0] for p in page})
+                known[host] = page if wrapper is None else aligned(wrapper, page), places
+                if len(known) >= HOSTS:
+                    yield handed_on()
+        yield handed_on()
+
+    def joined(rows: pa.Table) -> tuple[list, Counter]:
+        wrapper, places = None, Counter()
+        for parts, counts in map(json.loads, sorted(rows["wrapper"].to_pylist(), key=lambda x: (len(x), x))):
+            wrapper = parts if wrapper is None else aligned(wrapper, parts)
+            places.update(counts)
+        return wrapper or [], places
+
+    def grouped(rows: pa.Table) -> pa.Table:
+        return pa.table({"host": rows["host"][:1], "wrapper": [json.dumps(joined(rows))]})
 
     def inferred(rows: pa.Table) -> pa.Table:
-        wrapper: list[str] | None = None
-        for parts in sorted(set(rows["stream"].to_pylist()), key=lambda x: (len(x), x)):
-            wrapper = parts.split("\n") if wrapper is None else aligned(wrapper, parts.split("\n"))
-        slots = {p.rstrip("+?").removesuffix(TEXT) for p in wrapper or []}
-        sizes: dict[str, int] = {}
-        for place, size in zip(rows["place"].to_pylist(), rows["size"].to_pylist(), strict=True):
-            if place in slots:
-                sizes[place] = sizes.get(place, 0) + size
-        named = {p: n for p, n in sizes.items() if re.search(r"(?:^|/)(?:article|main)\b", p)} or sizes
-        best = max(named, key=lambda p: (named[p], p), default="")
-        if m := re.match(r"(?:.*?/)?(?:article|main)\b[^/]*", best):
-            best = m[0]
-        return pa.table({"host": rows["host"][:1], "wrapper": ["\n".join(wrapper or [])], "article": [best]})
-
-    return layouts.groupBy("host").applyInArrow(inferred, "host string, wrapper string, article string")
-
-
-def article_text(html: str, article: str) -> str:
-    """The text of region ``article``: a line of clean text for each block, with an empty line between blocks.
-
-    A page that has no such region gives all its text outside the regions that are known to hold none.
+        wrapper, places = joined(rows)
+        template = sorted({(place, text) for place, text, n in wrapper if text and n >= TEMPLATE_PAGES and 2 * n > places[place]})
+        return pa.table({"host": rows["host"][:1], "template": [json.dumps(template)]})
+
+    parts = pages.select("host", "html").mapInArrow(streamed, "host string, wrapper string")
+    return parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInArrow(
+        lambda key, rows: grouped(rows), "host string, wrapper string").groupBy("host").applyInArrow(
+        inferred, "host string, template string")
+
+
+@lru_cache(256)
+def _parts(template: str) -> frozenset[tuple[str, str]]:
+    return frozenset(map(tuple, json.loads(template)))
+
+
+def article_text(html: str, template: str = "[]") -> str:
+    """The text of a page's article, with an empty line between its blocks.
+
+    An element named like surroundings is left out, unless it encloses the article; without an article element, unless
+    it holds most of the page's text. Template text is left out, unless little else would remain of the article.
     """
-    parts = [("/".join(region), block, text) for region, block, text in regions_and_texts(html) if not beside(region)]
-    inside = [p for p in parts if p[0] == article or p[0].startswith(article + "/")] if article else []
-    blocks: dict[int, list[str]] = {}
-    for _, block, text in inside if any(t.strip() for _, _, t in inside) else parts:
-        blocks.setdefault(block, []).append(text)
-    lines = (" ".join(unescape("".join(texts)).split()) for texts in blocks.values())
-    return "\n\n".join(line for line in lines if line)
+    blocks = text_blocks(html)
+    size = lambda some: sum(len(text) for _, text in some)
+    held: Counter = Counter()
+    for path, text in blocks:
+        for e in path:
+            held[e] += len(text)
+    within = lambda path: next((k for k, e in enumerate(path) if e.name in ("article", "main")), None)
+    spared: set[Element] = set()
+    beside = lambda path: any(e.aside and e not in spared for e in path)
+    free = size(b for b in blocks if not beside(b[0]))
+    articles = {path[:k + 1] for path, _ in blocks if (k := within(path)) is not None}
+    if articles:
+        largest = max(articles, key=lambda path: (not beside(path), held[path[-1]]))
+        if not beside(largest) or held[largest[-1]] > free:
+            spared.update(largest)
+    if not any(within(path) is not None and not beside(path) for path, _ in blocks):
+        spared.update(e for e, n in held.items() if 2 * n > size(blocks) and e.name not in ASIDE - {"form"})
+    rest = [b for b in blocks if not beside(b[0])]
+    inside = [b for b in rest if within(b[0]) is not None]
+    known = _parts(template)
+    slots = [b for b in inside or rest if part_of(*b) not in known]
+    if not inside and slots:  # elements that hold nothing but template
+        varied = {path for path, _ in slots}
+        rest = [b for b in rest if b[0] in varied]
+    whole = inside or rest
+    return "\n\n".join(text for _, text in (slots if 2 * size(slots) >= size(whole) else whole))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -163,17 +223,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Pages without a readable host share one wrapper. Repeated rows are read once each.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    found = stage(wrappers(pages).select("host", "article"), "page-wrappers")
+    found = stage(wrappers(pages), "page-wrappers")
     kind = pages.schema["page_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article_text(html.as_py() or "", article or "") for html, article in zip(
-                batch.column("html"), batch.column("article").to_pylist(), strict=True)]
+            texts = [article_text(html.as_py() or "", template or "[]") for html, template in zip(
+                batch.column("html"), batch.column("template").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return pages.join(found, "host", "left").select("page_id", "url", "html", "article").mapInArrow(
+    return pages.join(found, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         read, f"page_id {kind}, url string, text string")
 
 

@@ -210,6 +210,24 @@ def test_main_text_without_surroundings(spark):
     assert [rows[i].text for i in (10, 11, 12)] == ["", "", "only text <here>"]
 
 
+def test_elements_around_the_article_are_read():
+    words = "The article has a sentence of its own."
+    for around in ('<body class="post has-sidebar">{}', '<div class="content no-sidebar"><article>{}</article></div>', "<form>{}</form>",
+                   '<div class="widget"><p>{}</div>', '<div id="side"><main>{}</main></div>'):
+        html = f"<nav>Home</nav>{around.format(f'<p>{words}</p>')}<div class=ad>Buy</div>"
+        assert page_wrappers.article_text(html) == words, html
+    assert page_wrappers.article_text(f"<nav>{words}</nav><article>Short</article><div class=comments>{words}</div>") == "Short"
+
+
+def test_text_that_a_host_repeats_is_template(spark):
+    draw = random.Random(8)
+    texts = [prose(30, draw) for _ in range(12)]
+    pages = [(i, f"http://h.test/{i}", f'<body class="page-{i}"><div class="box">{"Welcome to our pages. " * 20}</div>'
+              f'<div class="text" id="post-{i}"><p>{t}</p><p>Printed on paper</p></div>') for i, t in enumerate(texts)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    assert {i: r.text for i, r in found(page_wrappers.main_texts(rows), "page_id").items()} == dict(enumerate(texts))
+
+
 def test_licence_notices(spark):
     texts = ["intro\nReleased under the MIT License.", None, "", "He lost his driving license", "Licensed under CC BY-NC 4.0.",
              "This work is licensed under the GNU General Public License, version 3."]
