@@ -41,7 +41,8 @@ def least_shared(threshold_pct: int, retained: int = RETAINED) -> int:
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """(id, n_shingles, print, sketch) for each row of ``docs`` (id, text).
 
-    ``print`` is a 128-bit checksum of the whole shingle set. A null, empty or blank text has no shingles.
+    ``print`` is a 128-bit checksum of the whole shingle set. A null, empty or blank text has no shingles. The hashes'
+    top bits are flipped, so that as signed numbers they keep the order in which the sketch was cut.
     """
     schema = f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, print binary, sketch array<long>"
 
@@ -51,7 +52,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             for one in shingle_sets(batch.column("text"), width):
                 sizes.append(len(one))
                 prints.append(np.array([one.sum(), np.bitwise_xor.reduce(one * (one | np.uint64(1)))], "<u8").tobytes())
-                kept.append(one[:RETAINED].view(np.int64))
+                kept.append((one[:RETAINED] ^ np.uint64(1 << 63)).view(np.int64))
             ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),

@@ -102,6 +102,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (i == r.component_id) for i, r in rows.items())
 
 
+def test_short_texts_and_their_extended_copies_are_linked(spark):
+    texts = []
+    for k in (470, 1419, 1763, 2048):  # pairs at 85 percent whose hashes order differently as signed numbers
+        words = [f"w{k}x{i}" for i in range(72)]
+        texts += [" ".join(words[:62]), " ".join(words)]
+    rows = found(sketch_dedup.near_duplicates(documents(spark, texts), 3, 85))
+    assert [rows[i].component_id for i in range(8)] == [0, 0, 2, 2, 4, 4, 6, 6]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in components.components(chain).collect()} == {0}
