@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found by searching a robustly pruned neighbour graph.
 
-Vectors with equal labels are dealt to their nearest regions. Within a region, overlapping shards around a few centres
-each get a neighbour graph whose lists keep only edges that no shorter detour replaces; the lists of all shards are
-joined. Every vector is then searched for: greedily from the shards' medoids to its surroundings, and from there outwards
+Vectors with equal labels are dealt to their nearest regions, to so many that all links of an audited sample lie within
+one. Within a region, overlapping shards around a few centres and shards drawn at random each get a neighbour graph
+whose lists keep only edges that no shorter detour replaces, and a few far ones; the lists of all shards are joined. Every vector is then searched for: greedily from the shards' medoids to its surroundings, and from there outwards
 through all vectors in range. What the search finds is verified in double precision.
 """
 
@@ -23,27 +23,35 @@ OVERLAP = 3
 DEGREE = 24
 DETOUR = 1.2
 SLACK = 0.12
+#: Neighbours drawn from beyond the nearest ones, so that tight groups near each other are linked.
+FAR = 8
 BLOCK = 512
 
 
 def shards_of(unit: np.ndarray, size: int, overlap: int = OVERLAP) -> list[np.ndarray]:
-    """Overlapping groups of rows: every row joins its nearest ``overlap`` of evenly drawn centres."""
+    """Overlapping groups of rows: every row joins its nearest ``overlap`` of evenly drawn centres, and a random group."""
     count = max(1, -(-len(unit) * 2 // size))
     centres = unit[np.linspace(0, len(unit) - 1, count).astype(int)]
     near = np.argsort(-(unit @ centres.T), 1)[:, :min(overlap, count)]
-    return [np.flatnonzero((near == k).any(1)) for k in range(count)]
+    mixed = np.array_split(np.random.default_rng(0).permutation(len(unit)), -(-len(unit) // size)) if count > overlap else []
+    return [np.flatnonzero((near == k).any(1)) for k in range(count)] + mixed
 
 
 def pruned_neighbours(unit: np.ndarray, degree: int = DEGREE, detour: float = DETOUR) -> np.ndarray:
-    """For each row up to ``degree`` neighbours, nearest first, padded with -1.
+    """For each row up to ``degree`` neighbours, nearest first, and ``FAR`` from beyond these, padded with -1.
 
-    A neighbour is left out if an earlier one is nearer to it, by the factor ``detour``, than the row itself is.
+    A near neighbour is left out if an earlier one is nearer to it, by the factor ``detour``, than the row itself is.
+    The far ones are drawn evenly over the logarithm of their rank.
     """
-    n, out = len(unit), np.full((len(unit), degree), -1)
+    n, out, draw = len(unit), np.full((len(unit), degree + FAR), -1), np.random.default_rng(0)
     for k in range(0, n, BLOCK):
         far = 2 - 2 * (unit[k:k + BLOCK] @ unit.T)
         far[np.arange(len(far)), np.arange(k, k + len(far))] = np.inf
-        near = np.argsort(far, 1)[:, :min(4 * degree, n - 1)]
+        order = np.argsort(far, 1)[:, :n - 1]
+        near = order[:, :4 * degree]
+        if n - 1 > 4 * degree:
+            ranks = 4 * degree * ((n - 1) / (4 * degree)) ** draw.random((len(far), FAR))
+            out[k:k + len(far), degree:] = np.take_along_axis(order, np.minimum(ranks.astype(int), n - 2), 1)
         open_, gap = np.ones(near.shape, bool), np.take_along_axis(far, near, 1)
         for slot in range(degree):
             left = open_.any(1)
@@ -95,13 +103,14 @@ def in_range(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, asked: np
     seen[who, where] = True
     found = [np.column_stack([who, where])]
     while len(who):  # outwards through all that lies in the widened range
-        near = graph[where]
-        a, slot = np.nonzero(near >= 0)
-        new = np.unique(who[a] * len(unit) + near[a, slot])
-        who, where = new // len(unit), new % len(unit)
-        fresh = ~seen[who, where]
-        who, where = who[fresh], where[fresh]
-        seen[who, where] = True
+        fresh = []
+        for k in range(0, len(who), 16384):
+            near = graph[where[k:k + 16384]]
+            a, slot = np.nonzero(near >= 0)
+            new = who[k + a] * len(unit) + near[a, slot]
+            fresh.append(np.unique(new[~seen.reshape(-1)[new]]))
+            seen.reshape(-1)[fresh[-1]] = True
+        who, where = np.divmod(np.concatenate(fresh), len(unit))
         wide = np.concatenate([np.einsum("ij,ij->i", query[who[k:k + 65536]], unit[where[k:k + 65536]])
                                for k in range(0, len(who), 65536)] or [np.empty(0)]) >= least - SLACK
         who, where = who[wide], where[wide]

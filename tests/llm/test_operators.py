@@ -207,6 +207,17 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert vector_graph.audited_recall(unit) >= 0.9
 
 
+@pytest.mark.parametrize("size", [120, 1000])
+def test_tight_groups_near_each_other_are_linked(size):
+    draw = np.random.default_rng(7)
+    middle = draw.normal(size=(2, 64))
+    middle[1] = middle[0] + 0.3 * middle[1]
+    unit = np.concatenate([*(m + draw.normal(0, 0.05, (size, 64)) for m in middle), draw.normal(size=(500, 64))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert (unit[:size] @ unit[size:2 * size].T >= 0.93).mean() > 0.9
+    assert vector_graph.audited_recall(unit) == 1
+
+
 def test_main_text_without_surroundings(spark):
     page = lambda i, extra="": (
         f"<html><head><title>t</title><script>'</p>'</script></head><body><nav><a>menu</a></nav><div class='ad'>buy</div>{extra}"
