@@ -8,6 +8,8 @@ through all vectors in range. What the search finds is verified in double precis
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +18,18 @@ from pyspark.sql import functions as F
 from habitlake.llm.components import components
 from habitlake.llm.staging import read_table, stage
 
-#: A label with more vectors has several regions of about this size; each vector lies in its nearest ``OVERLAP``.
+#: A label with more vectors has several regions of about this size; each vector lies in its nearest ``OVERLAP`` at least.
 REGION = 6_000
 SHARD = 800
 OVERLAP = 3
 DEGREE = 24
-DETOUR = 1.2
-SLACK = 0.12
 #: Neighbours drawn from beyond the nearest ones, so that tight groups near each other are linked.
 FAR = 8
+DETOUR = 1.2
+SLACK = 0.12
 BLOCK = 512
+#: So many vectors' links are audited to set the number of regions for each vector.
+AUDITED = 2_000
 
 
 def shards_of(unit: np.ndarray, size: int, overlap: int = OVERLAP) -> list[np.ndarray]:
@@ -131,6 +135,47 @@ def hang_together(root: np.ndarray, pairs: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def regions_needed(placed: DataFrame, centres: DataFrame, least: float) -> DataFrame:
+    """(label, width, need): in how many of its nearest regions each vector must lie so that no audited link is lost.
+
+    Audited are all links of ``AUDITED`` vectors, drawn from all regions of all labels that have several.
+    """
+    def unit_rows(rows: list) -> np.ndarray:
+        exact = np.array(rows, float)
+        exact /= np.abs(exact).max(1, keepdims=True)
+        return exact / np.linalg.norm(exact, axis=1, keepdims=True)
+
+    def ranks(unit: np.ndarray, middle: np.ndarray) -> np.ndarray:
+        return np.argsort(np.argsort(-(unit @ middle.T), 1, kind="stable"), 1).astype(np.int32)
+
+    asked: dict[tuple, list] = {}
+    for r in placed.orderBy(F.xxhash64("first", F.lit(2))).limit(AUDITED).select("label", "width", "v").collect():
+        asked.setdefault((r.label, r.width), []).append(r.v)
+    middles: dict[tuple, list] = {}
+    for r in centres.orderBy("region").collect():
+        if (r.label, r.width) in asked:
+            middles.setdefault((r.label, r.width), []).append(r.c)
+    known = {key: (unit_rows(rows), unit_rows(middles[key])) for key, rows in asked.items()}
+
+    def audited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        need = dict.fromkeys(known, 1)
+        for batch in batches:
+            groups: dict[tuple, list] = {}
+            for label, width, v in zip(*(batch.column(c).to_pylist() for c in ("label", "width", "v")), strict=True):
+                groups.setdefault((label, width), []).append(v)
+            for key in groups.keys() & known.keys():
+                query, middle = known[key]
+                unit = unit_rows(groups[key])
+                close, own, others = unit @ query.T >= least, ranks(query, middle), ranks(unit, middle)
+                for k in np.flatnonzero(close.any(0)):
+                    need[key] = max(need[key], 1 + int(np.maximum(others[close[:, k]], own[k]).min(1).max()))
+        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in need], pa.string()), pa.array([k[1] for k in need], pa.int32()),
+                                          pa.array(need.values(), pa.int32())], ["label", "width", "need"])
+
+    return placed.select("label", "width", "v").mapInArrow(audited, "label string, width int, need int").groupBy(
+        "label", "width").agg(F.max("need").alias("need"))
+
+
 def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label") -> DataFrame:
     """(id, n_links, component_id, kept) for each row of ``vectors``.
@@ -150,10 +195,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     placed = alike.withColumn("width", F.size("v")).join(F.broadcast(several), ["label", "width"])
     centres = placed.filter("k > 1").withColumn("r", F.pmod(F.xxhash64("first"), F.lit(1 << 40)) * F.col("k")).groupBy(
         "label", "width", F.floor(F.pmod(F.xxhash64("first", F.lit(1)), F.col("k"))).alias("region")).agg(F.min_by("v", "r").alias("c"))
+    centres = stage(centres, "vector-centres")
+    needs = sizes.select("label", "width", F.lit(OVERLAP).alias("need"))
+    if not centres.isEmpty():
+        audit = stage(regions_needed(placed.filter("k > 1"), centres, least), "vector-audit")
+        needs = needs.drop("need").join(audit, ["label", "width"], "left").withColumn("need", F.greatest(F.lit(OVERLAP), "need"))
     dot = F.aggregate(F.zip_with("v", "c", lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
     norm = F.sqrt(F.aggregate("c", F.lit(0.0), lambda t, x: t + x * x))
-    dealt = placed.filter("k > 1").join(centres, ["label", "width"]).groupBy("label", "width", "first", "n").agg(
-        F.first("v").alias("v"), F.slice(F.array_sort(F.collect_list(F.struct((-dot / norm).alias("d"), "region"))), 1, OVERLAP)["region"].alias("regions"))
+    dealt = placed.filter("k > 1").join(centres, ["label", "width"]).join(F.broadcast(needs), ["label", "width"]).groupBy(
+        "label", "width", "first", "n", "need").agg(
+        F.first("v").alias("v"), F.array_sort(F.collect_list(F.struct((-dot / norm).alias("d"), "region")))["region"].alias("regions")).withColumn(
+        "regions", F.slice("regions", F.lit(1), F.col("need"))).drop("need")
     regions = placed.filter("k = 1").select("label", "width", "first", "n", "v", F.array(F.lit(0).cast("long")).alias("regions")).unionByName(dealt)
     kind = every.schema["id"].dataType.simpleString()
 

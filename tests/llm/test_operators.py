@@ -207,6 +207,19 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert vector_graph.audited_recall(unit) >= 0.9
 
 
+def test_links_between_many_regions_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "REGION", 60)
+    draw = np.random.default_rng(6)
+    unit = draw.normal(size=(600, 64))
+    near = unit + draw.normal(0, 0.36, unit.shape)  # cosines around 0.94
+    vectors = np.concatenate([unit, near])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (vectors @ vectors.T >= 0.93).sum(1) - 1
+    got = found(vector_graph.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")), "vec_id")
+    assert true.sum() > 600 and [got[i].n_links for i in range(1200)] == true.tolist()
+
+
 @pytest.mark.parametrize("size", [120, 1000])
 def test_tight_groups_near_each_other_are_linked(size):
     draw = np.random.default_rng(7)
