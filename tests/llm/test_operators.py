@@ -268,6 +268,13 @@ def test_licence_notices(spark):
     assert {i: (r.family, r.paragraph) for i, r in rows.items()} == {0: ("mit", 1), 4: ("cc-by-nc", 0), 5: ("gpl", 0)}
 
 
+def test_wrapped_licence_notices(spark):
+    texts = ["intro\n\nThis work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License\nmore text",
+             "Released under the MIT License\nLicensed under CC BY-SA 4.0"]
+    rows = licence_scan.licence_notices(documents(spark, texts)).filter("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(0, 2, "cc-by-nc"), (1, 0, "mit"), (1, 1, "cc-by-sa")]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert sketch_dedup.near_duplicates(docs).count() == 0
