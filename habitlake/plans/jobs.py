@@ -29,6 +29,7 @@ from habitlake.operators import ingest as IG
 from habitlake.operators import interpret as IN
 from habitlake.operators import marts as MA
 from habitlake.operators import render as RE
+from habitlake.plans import raw_layer as RL
 from habitlake.plans.store import Warehouse
 from habitlake.sources import feed as FD
 
@@ -65,8 +66,7 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
     """
     parsed = wh.stage(FD.parse_pages(FD.distinct_pages(pages)), "pages")
     keyed = wh.stage(IG.since_cursor(FD.unnest_updates(parsed, with_keys=True), cursor), "updates")
-    raw = wh.read("raw_events")
-    fresh = IG.new_messages(IG.first_per_message(keyed), raw)
+    fresh = RL.new_messages(wh, IG.first_per_message(keyed))
     stamped = wh.stage(IG.stamp_raw(fresh, run_id, TM.instant_literal(as_of)), "landed")
     rejects = FD.page_rejects(parsed).select(
         F.lit("page").alias("source"), F.col("page_id").cast("string").alias("item"), "reason"
@@ -77,7 +77,7 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
     )
     wh.add_run_rejects(f"{run_id}#feed", rejects)
     _checkpoint(stop_after, "before_raw_write")
-    wh.append("raw_events", stamped)
+    RL.append_raw(wh, stamped, run_id, [TM.parse_instant(as_of).astimezone(dt.timezone.utc).date()])
     _checkpoint(stop_after, "raw_append")
     wh.save_cursor(IG.next_cursor(keyed, cursor))
     _checkpoint(stop_after, "cursor_save")
@@ -99,10 +99,8 @@ def upsert_fact_months(wh: Warehouse, new: DataFrame) -> DataFrame:
 
 def load_run_facts(wh: Warehouse, run_id: str | None = None, rules: Rules = DEFAULT_RULES_CONFIG) -> DataFrame:
     """Interpret one run's payloads and upsert the facts; returns the stored rows of the keys it produced."""
-    raw = wh.read("raw_events")
-    run_id = run_id or latest_run(raw)
-    rows = wh.stage(IN.outcome_rows(IN.interpret_raw(raw.where(F.col("run_id") == F.lit(run_id)),
-                                                     wh.read("habits"), rules)), "run-rows")
+    run_id = run_id or latest_run(wh.read("raw_events"))
+    rows = wh.stage(IN.outcome_rows(IN.interpret_raw(wh.read_run(run_id), wh.read("habits"), rules)), "run-rows")
     new = wh.stage(FA.latest_facts(IN.candidate_facts(rows)), "run-facts")
     wh.replace_run_rejects(f"{run_id}#facts", IN.payload_quarantine(rows))
     merged = upsert_fact_months(wh, new)

@@ -21,6 +21,7 @@ from habitlake.operators import ingest as IG
 from habitlake.operators import marts as MA
 from habitlake.operators import render as RE
 from habitlake.plans import jobs as JB
+from habitlake.plans import raw_layer as RL
 from habitlake.plans.store import Warehouse
 from habitlake.session import checkpoint_root, scratch_path, use_utc
 from habitlake.sources import feed as FD
@@ -342,6 +343,19 @@ def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return JB.daily_load(wh, pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
 
 
+def organise_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RAW rewritten by day of receipt, checked row for row; returns the runs that it holds."""
+    return RL.organise_raw(scratch_warehouse(spark, data_dir, "organise-raw", ["raw_events"]))
+
+
+def landed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of landed chat messages after a landing that told new from known ones by it alone."""
+    wh = scratch_warehouse(spark, data_dir, "landed-keys", ["raw_events"])
+    RL.build_keys(wh)
+    JB.land_feed(wh, _tables(spark, data_dir).feed_pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
+    return wh.read("landed_keys")
+
+
 def load_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert of the latest run's facts; returns the stored rows of the keys it produced."""
     wh = scratch_warehouse(spark, data_dir, "load-run-facts", ["raw_events", "habits", "habits_logs"])

@@ -1,13 +1,16 @@
 """Parquet layout of the stored tables and the write patterns the jobs use.
 
-* ``raw_events`` is append-only. Each landing run appends its own files, so a
-  run filter skips other runs' files by their Parquet statistics.
+* ``raw_events`` is append-only and partitioned by the UTC day of receipt. ``landings`` logs on
+  which days a run received rows, so one run is read without the other days' rows.
+* ``landed_keys`` holds the chat messages that are in ``raw_events``, dealt into buckets by their key.
 * ``habits_logs``, ``monthly_progress``, ``monthly_report`` and the outbox are
   partitioned by month (``month_date``). An upsert merges the touched months
   with their stored rows, writes the merged rows to a staging folder first and
   then replaces only those month partitions (dynamic partition overwrite), so
   a failed job leaves the table as it was and untouched months are never
   rewritten.
+* A table that is replaced as a whole gets a new folder. ``versions`` names the folder in force, and a row is added
+  there only when the new one is complete, so a failed job leaves the old table as it was.
 * A warehouse can stand on the stored tables of another folder. It reads those in
   place and writes only new RAW rows and replaced months to its own folder.
 * The feed cursor is a one-row table written after the RAW append succeeds.
@@ -18,6 +21,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -29,11 +33,20 @@ from habitlake.sources.tables import COLUMNS, SCHEMAS, read_table
 
 FILES_PER_MONTH = 16
 MONTH_PARTITIONED = ("habits_logs", "monthly_progress", "monthly_report", "outbox")
+KEY_BUCKETS = 64
+
+#: Partition columns: those that a table doesn't declare are derived from its rows.
+PARTITIONS = {**dict.fromkeys(MONTH_PARTITIONED, "month_date"), "raw_events": "received_day", "landed_keys": "bucket"}
+DERIVED = {"habits_logs": "month_date string", "raw_events": "received_day date", "landed_keys": "bucket int"}
 
 EXTRA_SCHEMAS = {
     "outbox": "user_id bigint, month_date string, sender string, recipient string, subject string, html string",
     "rejects": "source string, item string, reason string, run_id string",
     "cursor": "next_cursor bigint",
+    "landed_keys": "user_id bigint, message_id string, run_id string, received_at timestamp, landed bigint",
+    "landings": "attempt string, run_id string, received_day date, keyed boolean",
+    "versions": "table_name string, version int",
+    "emptied_months": "table_name string, month_date string",
 }
 
 
@@ -44,9 +57,7 @@ def _safe(label: str) -> str:
 
 def _ddl(name: str) -> str:
     ddl = SCHEMAS.get(name) or EXTRA_SCHEMAS[name]
-    if name == "habits_logs":
-        ddl += ", month_date string"
-    return ddl
+    return f"{ddl}, {DERIVED[name]}" if name in DERIVED else ddl
 
 
 def _columns(name: str) -> list[str]:
@@ -59,6 +70,20 @@ def _month(name: str) -> Column:
     return TM.month_key(F.col("date")) if name == "habits_logs" else F.col("month_date")
 
 
+def key_bucket() -> Column:
+    """Bucket of a chat message in ``landed_keys``."""
+    return F.pmod(F.xxhash64("user_id", "message_id"), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and a sum over their hashes: equal for tables that hold the same rows in any order."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))).first())
+
+
+class ChangedRows(RuntimeError):
+    """A rewritten table doesn't hold the rows of the old one."""
+
+
 def _by_month(df: DataFrame) -> DataFrame:
     """Rows dealt by month and user, so that a month gets a few files rather than one from every task."""
     return df.repartition("month_date", F.pmod(F.hash("user_id"), F.lit(FILES_PER_MONTH)))
@@ -73,10 +98,24 @@ class Warehouse:
         self.base_dir = base_dir
         self._base = set(base_tables)
         self._present: set[str] = set()
+        self._versions: dict[str, int] | None = None
 
     # -- locations ------------------------------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        version = 0 if name == "versions" else self._version(name)
+        return f"{self.root}/{name}-v{version}" if version else f"{self.root}/{name}"
+
+    def _version(self, name: str) -> int:
+        """How often the whole table has been replaced."""
+        if self._versions is None:
+            self._versions = {}
+            if self.exists("versions"):
+                rows = self.read("versions").groupBy("table_name").agg(F.max("version").alias("version")).collect()
+                self._versions = {r.table_name: r.version for r in rows}
+        return self._versions.get(name, 0)
+
+    def _stands_on_base(self, name: str) -> bool:
+        return name in self._base and not self._version(name)
 
     def exists(self, name: str) -> bool:
         """Whether this warehouse has written the table (tables are never removed, so a yes is remembered).
@@ -99,17 +138,24 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns (partition columns dropped when not declared)."""
         own = self._own(name)
-        if name not in self._base:
+        if not self._stands_on_base(name):
             return self.spark.createDataFrame([], _ddl(name)).select(*_columns(name)) if own is None else own.select(
                 *_columns(name))
         base = read_table(self.spark, self.base_dir, name)
         if own is None:
             return base
         if name in MONTH_PARTITIONED:
-            replaced = [r.month_date for r in own.select("month_date").distinct().collect()]  # a row for each month
+            replaced = {r.month_date for r in own.select("month_date").distinct().collect()}  # a row for each month
+            replaced |= self._emptied(name)
             base = base.where(~_month(name).isin(*replaced) | _month(name).isNull()) if replaced else base
         return base.unionByName(own.select(*_columns(name)))
 
+    def _emptied(self, name: str) -> set[str]:
+        """Months whose rows were all taken away: they hold no row that could tell so."""
+        if not self.exists("emptied_months"):
+            return set()
+        return {r.month_date for r in self.read("emptied_months").where(F.col("table_name") == name).distinct().collect()}
+
     def _own(self, name: str) -> DataFrame | None:
         """What this warehouse has written of the table, marker rows included only where months are counted."""
         if not self.exists(name):
@@ -120,7 +166,7 @@ class Warehouse:
     def read_months(self, name: str, months: list[str]) -> DataFrame:
         """Rows of the given month partitions only (partition pruning on month_date)."""
         own = self._own(name)
-        if name in self._base:
+        if self._stands_on_base(name):
             rows = self.read(name)
             if name != "habits_logs":
                 return rows.where(F.col("month_date").isin(*months))
@@ -133,6 +179,28 @@ class Warehouse:
             return self.read(name)
         return own.where(F.col("month_date").isin(*months)).select(*_columns(name))
 
+    def run_days(self, run_id: str) -> list | None:
+        """UTC days on which a run may have received rows; None if no run is logged."""
+        if not self.exists("landings"):
+            return None
+        rows = self.read("landings").where(F.col("run_id") == F.lit(run_id)).select("received_day").distinct().collect()
+        return [r.received_day for r in rows]
+
+    def read_run(self, run_id: str) -> DataFrame:
+        """RAW rows of one run: only the days on which it received any are read."""
+        mine = F.col("run_id") == F.lit(run_id)
+        own, days = self._own("raw_events"), self.run_days(run_id)
+        if own is None or days is None:
+            return self.read("raw_events").where(mine)
+        rows = own.where(F.col("received_day").isin(*days) & mine if days else F.lit(False)).select(*_columns("raw_events"))
+        if self._stands_on_base("raw_events"):
+            rows = read_table(self.spark, self.base_dir, "raw_events").where(mine).unionByName(rows)
+        return rows
+
+    def read_keys(self, buckets: list[int]) -> DataFrame:
+        """The landed message keys in some buckets."""
+        return self._own("landed_keys").where(F.col("bucket").isin(*buckets)).select(*_columns("landed_keys"))
+
     # -- writes ---------------------------------------------------------------------------------
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to the staging folder of ``label`` and read it back, cutting its lineage.
@@ -146,24 +214,55 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(location)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
-        if name == "habits_logs":
-            return df.select(*COLUMNS[name], TM.month_key(F.col("date")).alias("month_date"))
-        return df.select(*_columns(name))
+        derived = {"habits_logs": TM.month_key(F.col("date")), "raw_events": F.to_date("received_at"), "landed_keys": key_bucket()}
+        own = [derived[name].alias(PARTITIONS[name])] if name in derived else []
+        return df.select(*_columns(name), *own)
+
+    def _write(self, name: str, df: DataFrame, mode: str, path: str) -> None:
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+        if name in PARTITIONS:
+            writer = writer.partitionBy(PARTITIONS[name])
+        writer.parquet(path)
 
     def append(self, name: str, df: DataFrame) -> None:
-        writer = self._with_partition(name, df).write.mode("append")
-        if name in MONTH_PARTITIONED:
-            writer = writer.partitionBy("month_date")
-        writer.parquet(self.path(name))
+        rows = self._with_partition(name, df)
+        if name in DERIVED and name != "habits_logs":
+            rows = rows.hint("rebalance", PARTITIONS[name])  # a few files of even size for each partition
+        self._write(name, rows, "append", self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table (the rows are staged first)."""
-        staged = self.stage(self._with_partition(name, df), name)
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if name in MONTH_PARTITIONED:
-            writer = writer.partitionBy("month_date")
-        writer.parquet(self.path(name))
-        self._base.discard(name)
+    def overwrite(self, name: str, df: DataFrame, same_rows: bool = False) -> None:
+        """Replace the whole table. ``df`` may read the old one, which stays in force until the new one is complete.
+
+        With ``same_rows`` the new table must hold exactly the rows of the old one, or ``ChangedRows`` is raised and the old
+        one stays.
+        """
+        version = self._version(name) + 1
+        path = f"{self.root}/{name}-v{version}"
+        rows = self._with_partition(name, df)
+        if name in DERIVED:
+            rows = rows.hint("rebalance", PARTITIONS[name])
+        if name == "raw_events":
+            rows = rows.sortWithinPartitions("received_day", "run_id")
+        self._write(name, rows, "overwrite", path)
+        if same_rows:
+            written = self.spark.read.schema(_ddl(name)).parquet(path).select(*_columns(name))
+            if fingerprint(written) != fingerprint(self.read(name)):
+                raise ChangedRows(name)
+        self.append("versions", self.spark.createDataFrame([(name, version)], EXTRA_SCHEMAS["versions"]).coalesce(1))
+        self._versions[name] = version
+        self._present.add(name)
+
+    def log_landing(self, run_id: str, days: Iterable) -> str:
+        """Note, before rows are appended to RAW, on which days a run receives them. Returns the name of this attempt."""
+        attempt = uuid.uuid4().hex
+        self.append("landings", self.spark.createDataFrame(
+            [(attempt, run_id, day, False) for day in days], EXTRA_SCHEMAS["landings"]).coalesce(1))
+        return attempt
+
+    def log_keyed(self, attempts: Iterable[str]) -> None:
+        """Note that the messages of these landings are in ``landed_keys``."""
+        if rows := [(a, None, None, True) for a in attempts]:
+            self.append("landings", self.spark.createDataFrame(rows, EXTRA_SCHEMAS["landings"]).coalesce(1))
 
     def replace_months(self, name: str, df: DataFrame, months: Iterable[str] = ()) -> None:
         """Replace the month partitions present in ``df`` with its rows; other months stay.
@@ -176,6 +275,9 @@ class Warehouse:
             for month in months - full:
                 (staged.drop("month_date").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
                  .parquet(f"{self.path(name)}/month_date={month}"))
+            if months - full and self._stands_on_base(name):
+                self.append("emptied_months", self.spark.createDataFrame(
+                    [(name, m) for m in sorted(months - full)], EXTRA_SCHEMAS["emptied_months"]).coalesce(1))
         (_by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_date").parquet(self.path(name)))
 

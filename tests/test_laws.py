@@ -47,8 +47,11 @@ def test_mailing_twice_keeps_one_row_per_user_and_month(spark, data_root, tmp_pa
 def test_month_partitions_are_pruned(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.001")
     wh = Warehouse.seed(spark, d, str(tmp_path), ["habits_logs"])
+    plan = plan_text(wh.read_months("habits_logs", ["202602"]))  # a given table has no partitions: dates reach its scan
+    assert "GreaterThanOrEqual(date,2026-02-01)" in plan.split("PushedFilters")[1].split("\n")[0]
+    wh.overwrite("habits_logs", wh.read("habits_logs"))
     plan = plan_text(wh.read_months("habits_logs", ["202602"]))
-    assert "PartitionFilters" in plan and "202602" in plan.split("PartitionFilters")[1].split("\n")[0]
+    assert "202602" in plan.split("PartitionFilters")[1].split("\n")[0]
 
 
 def test_landed_row_ids_are_new_unique_uuids_and_repeatable(spark, data_root):
