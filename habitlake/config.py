@@ -53,7 +53,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 class Rules:
     """Message interpretation parameters."""
 
-    keywords: tuple[str, ...] = DEFAULT_RULES
+    keywords: tuple[str | tuple[str, str], ...] = DEFAULT_RULES
     done_habits: tuple[str, ...] = DEFAULT_DONE_HABITS
     measured_habit: str = DEFAULT_MEASURED_HABIT
     mark: str = SUCCESS_MARK

@@ -14,16 +14,19 @@ NOT_A_NUMBER = r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"
 DECIMAL_NUMBER = r"^\s*[+-]?((\d(_?\d)*)?\.\d(_?\d)*|\d(_?\d)*\.?)([eE][+-]?\d(_?\d)*)?\s*$"
 
 
-def classify(text: Column, keywords: Sequence[str]) -> Column:
+def classify(text: Column, keywords: Sequence[str | tuple[str, str]]) -> Column:
     """Habit name of the first keyword (in rule order) that occurs in ``text``; NULL if none.
 
+    A keyword is the habit's name, or a pair of keyword and habit name.
+
     Case-sensitive substring test on exact code points: rule order wins over
     position in the text.
     """
     expr = None
-    for keyword in keywords:
+    for rule in keywords:
+        keyword, habit = (rule, rule) if isinstance(rule, str) else rule
         hit = text.contains(F.lit(keyword))
-        expr = F.when(hit, F.lit(keyword)) if expr is None else expr.when(hit, F.lit(keyword))
+        expr = F.when(hit, F.lit(habit)) if expr is None else expr.when(hit, F.lit(habit))
     return expr if expr is not None else F.lit(None).cast("string")
 
 

@@ -49,6 +49,17 @@ def first_per_message(keyed: DataFrame) -> DataFrame:
     )
 
 
+def first_polled(delivered: DataFrame) -> DataFrame:
+    """One row per (user_id, message_id): the update polled first (then the smallest page_id, then update_id)."""
+    order = ["polled_at", "page_id", "update_id"]
+    return (
+        delivered.where(F.col("has_message_id"))
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.min(F.struct(F.col("polled_at").isNull(), *order, "payload")).alias("w"))  # an unknown time comes last
+        .select(*MESSAGE_KEY, "w.update_id", "w.payload")
+    )
+
+
 def new_messages(firsts: DataFrame, raw: DataFrame) -> DataFrame:
     """Batch messages whose (user_id, message_id) is in no RAW row, of any run or age."""
     return new_keys(firsts, raw.select(*MESSAGE_KEY), MESSAGE_KEY)

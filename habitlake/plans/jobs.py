@@ -77,7 +77,7 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
     )
     wh.add_run_rejects(f"{run_id}#feed", rejects)
     _checkpoint(stop_after, "before_raw_write")
-    RL.append_raw(wh, stamped, run_id, [TM.parse_instant(as_of).astimezone(dt.timezone.utc).date()])
+    RL.append_raw(wh, stamped, [(run_id, TM.parse_instant(as_of).astimezone(dt.timezone.utc).date())])
     _checkpoint(stop_after, "raw_append")
     wh.save_cursor(IG.next_cursor(keyed, cursor))
     _checkpoint(stop_after, "cursor_save")
@@ -144,7 +144,7 @@ def close_months(wh: Warehouse, months: Sequence[str], as_of: Instant, scoring:
         F.concat_ws("|", F.col("user_id").cast("string"), "month_date", F.col("habit_id").cast("string")).alias("item"),
         "reason", F.concat(F.lit("close#"), "month_date").alias("run_id"),
     )
-    wh.replace_rejects([f"close#{m}" for m in months], rejects, "rejects-close")
+    wh.replace_rejects([f"close#{m}" for m in months], rejects)
     wh.replace_months("monthly_report", merged)
     return wh.read_months("monthly_report", months)
 

@@ -7,6 +7,8 @@ parameters live next to them (``*_for``) for callers who need other values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,14 @@ from habitlake.operators import interpret as IN
 from habitlake.operators import ingest as IG
 from habitlake.operators import marts as MA
 from habitlake.operators import render as RE
+from habitlake.plans import erasure as ER
+from habitlake.plans import importing as IM
 from habitlake.plans import jobs as JB
 from habitlake.plans import raw_layer as RL
 from habitlake.plans.store import Warehouse
 from habitlake.session import checkpoint_root, scratch_path, use_utc
 from habitlake.sources import feed as FD
-from habitlake.sources.tables import Tables
+from habitlake.sources.tables import Tables, table_path
 from habitlake.streaming import jobs as SJ
 from habitlake.streaming import landing as SL
 
@@ -309,7 +313,8 @@ def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- jobs over a scratch copy of the tables -------------------------------------------------------
 
-ALL_TABLES = ["feed_pages", "raw_events", "habits", "habits_logs", "monthly_progress", "monthly_report", "recipients"]
+ALL_TABLES = ["feed_pages", "raw_events", "raw_export", "habits", "habits_logs", "monthly_progress", "monthly_report", "recipients"]
+DEFAULT_FORGOTTEN = (5281904377, -1002193846551)
 DAILY_TABLES = ["raw_events", "habits", "habits_logs", "monthly_progress"]
 
 
@@ -356,6 +361,21 @@ def landed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("landed_keys")
 
 
+def import_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An older deployment's RAW dump landed in RAW and the facts; returns what became of every line."""
+    wh = scratch_warehouse(spark, data_dir, "import-export", ["raw_events", "habits", "habits_logs"])
+    return IM.import_raw_export(wh, _tables(spark, data_dir).raw_export, DEFAULT_LAND_AS_OF)
+
+
+def forget_users_for(spark: SparkSession, data_dir: str, users: Sequence[int]) -> DataFrame:
+    return ER.forget_users(scratch_warehouse(spark, data_dir, "forget-users"), users)
+
+
+def forget_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two users erased from every table; returns the rows removed, changed and left in each."""
+    return forget_users_for(spark, data_dir, DEFAULT_FORGOTTEN)
+
+
 def load_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert of the latest run's facts; returns the stored rows of the keys it produced."""
     wh = scratch_warehouse(spark, data_dir, "load-run-facts", ["raw_events", "habits", "habits_logs"])
@@ -589,12 +609,11 @@ def _streamed_feed(spark: SparkSession, data_dir: str) -> Warehouse:
     pages = _tables(spark, data_dir).feed_pages
     landing = f"{wh.root}/_landing"
     checkpoint = f"{wh.root}/_checkpoints/feed"
-    groups = SL.day_groups(SL.poll_days(pages), 4)
-    half = -(-len(groups) // 2)
-    for session in (groups[:half], groups[half:]):
-        for group in session:
-            SL.land_poll_days(pages, landing, group)
-        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=3))
+    RL.build_keys(wh)
+    days = SL.poll_days(pages)
+    for session in SL.day_groups(days, -(-len(days) // 2) or 1):
+        SL.land_poll_days(pages, landing, session)
+        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed"))
     return wh
 
 
@@ -610,15 +629,10 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_facts(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Run the fact stream over RAW in two sessions: older receipts first, then the rest appended later."""
+    """Run the fact stream over the given RAW table in place, and start it again from its checkpoint."""
     wh = scratch_warehouse(spark, data_dir, "stream-facts", ["habits", "habits_logs", "monthly_progress"])
-    raw = _tables(spark, data_dir).raw_events
-    cut = raw.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5).alias("c")).collect()[0].c
-    checkpoint = f"{wh.root}/_checkpoints/facts"
-    older = F.unix_micros("received_at") <= F.lit(cut) if cut is not None else F.lit(True)
-    for part in (raw.where(older), raw.where(~older)):
-        wh.append("raw_events", part)
-        SJ.drain(SJ.start_fact_stream(spark, wh, checkpoint, "facts"))
+    for _ in range(2):
+        SJ.drain(SJ.start_fact_stream(spark, wh, f"{wh.root}/_checkpoints/facts", folder=table_path(data_dir, "raw_events")))
     return wh
 
 

@@ -20,13 +20,13 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from habitlake.functions import time as TM
 from habitlake.sources.tables import COLUMNS, SCHEMAS, read_table
@@ -36,13 +36,18 @@ MONTH_PARTITIONED = ("habits_logs", "monthly_progress", "monthly_report", "outbo
 KEY_BUCKETS = 64
 
 #: Partition columns: those that a table doesn't declare are derived from its rows.
-PARTITIONS = {**dict.fromkeys(MONTH_PARTITIONED, "month_date"), "raw_events": "received_day", "landed_keys": "bucket"}
+PARTITIONS = {**dict.fromkeys(MONTH_PARTITIONED, "month_date"), "raw_events": "received_day", "landed_keys": "bucket",
+              "rejects": "run_id", "replies": "run_id", "reminders": "day"}
 DERIVED = {"habits_logs": "month_date string", "raw_events": "received_day date", "landed_keys": "bucket int"}
 
 EXTRA_SCHEMAS = {
     "outbox": "user_id bigint, month_date string, sender string, recipient string, subject string, html string",
     "rejects": "source string, item string, reason string, run_id string",
     "cursor": "next_cursor bigint",
+    "replies": "user_id bigint, message_id string, outcome string, reason string, habit_id int, date date, "
+               "value decimal(5,2), reply string, run_id string",
+    "reminders": "user_id bigint, habit_ids array<int>, last_date date, message string, day date",
+    "violations": "table_name string, check_name string, count bigint",
     "landed_keys": "user_id bigint, message_id string, run_id string, received_at timestamp, landed bigint",
     "landings": "attempt string, run_id string, received_day date, keyed boolean",
     "versions": "table_name string, version int",
@@ -50,9 +55,10 @@ EXTRA_SCHEMAS = {
 }
 
 
-def _safe(label: str) -> str:
-    """A folder name for a label (run ids hold ':' and '+')."""
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", label)
+#: Steps whose rows are staged, besides the tables themselves. Each step overwrites what its last run staged.
+STEPS = ("pages", "updates", "landed", "run-rows", "run-facts", "replay-rows", "replay", "scores", "missing-keys",
+         "missing-keys-new", "stream-pages", "stream-updates", "stream-landed", "stream-rows", "stream-facts", "export-lines", "export-new",
+         "export-outcomes")
 
 
 def _ddl(name: str) -> str:
@@ -63,7 +69,7 @@ def _ddl(name: str) -> str:
 def _columns(name: str) -> list[str]:
     if name in COLUMNS:
         return COLUMNS[name]
-    return [part.strip().split(" ")[0] for part in EXTRA_SCHEMAS[name].split(",")]
+    return StructType.fromDDL(EXTRA_SCHEMAS[name]).names
 
 
 def _month(name: str) -> Column:
@@ -179,17 +185,17 @@ class Warehouse:
             return self.read(name)
         return own.where(F.col("month_date").isin(*months)).select(*_columns(name))
 
-    def run_days(self, run_id: str) -> list | None:
-        """UTC days on which a run may have received rows; None if no run is logged."""
+    def run_days(self, *run_ids: str) -> list | None:
+        """UTC days on which these runs may have received rows; None if no run is logged."""
         if not self.exists("landings"):
             return None
-        rows = self.read("landings").where(F.col("run_id") == F.lit(run_id)).select("received_day").distinct().collect()
+        rows = self.read("landings").where(F.col("run_id").isin(*run_ids)).select("received_day").distinct().collect()
         return [r.received_day for r in rows]
 
-    def read_run(self, run_id: str) -> DataFrame:
-        """RAW rows of one run: only the days on which it received any are read."""
-        mine = F.col("run_id") == F.lit(run_id)
-        own, days = self._own("raw_events"), self.run_days(run_id)
+    def read_run(self, *run_ids: str) -> DataFrame:
+        """RAW rows of one run, or several: only the days on which they received any are read."""
+        mine = F.col("run_id").isin(*run_ids)
+        own, days = self._own("raw_events"), self.run_days(*run_ids)
         if own is None or days is None:
             return self.read("raw_events").where(mine)
         rows = own.where(F.col("received_day").isin(*days) & mine if days else F.lit(False)).select(*_columns("raw_events"))
@@ -209,7 +215,9 @@ class Warehouse:
         step overwrites the folder, so staging space stays bounded and no job
         has to delete anything.
         """
-        location = f"{self.root}/_staging/{_safe(label)}"
+        if label not in (*STEPS, *SCHEMAS, *EXTRA_SCHEMAS):
+            raise ValueError(f"unknown step {label}")  # what is staged must be found again when users are erased
+        location = f"{self.root}/_staging/{label}"
         df.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(df.schema).parquet(location)
 
@@ -252,13 +260,28 @@ class Warehouse:
         self._versions[name] = version
         self._present.add(name)
 
-    def log_landing(self, run_id: str, days: Iterable) -> str:
-        """Note, before rows are appended to RAW, on which days a run receives them. Returns the name of this attempt."""
+    def log_landing(self, days: Iterable[tuple]) -> str:
+        """Note, before rows are appended to RAW, which run receives them on which day. Returns the name of this attempt."""
         attempt = uuid.uuid4().hex
         self.append("landings", self.spark.createDataFrame(
-            [(attempt, run_id, day, False) for day in days], EXTRA_SCHEMAS["landings"]).coalesce(1))
+            [(attempt, run_id, day, False) for run_id, day in days], EXTRA_SCHEMAS["landings"]).coalesce(1))
         return attempt
 
+    def erase_old_copies(self) -> None:
+        """Empty all staged rows and the replaced versions of every table, which may hold rows that the tables no longer do."""
+        tables = [*SCHEMAS, *EXTRA_SCHEMAS]
+        places = [f"{self.root}/_staging/{label}" for label in (*STEPS, *tables)]
+        for name in tables:
+            places += [f"{self.root}/{name}-v{v}" if v else f"{self.root}/{name}" for v in range(self._version(name))]
+        for place in places:
+            try:
+                self.spark.read.schema("erased boolean").parquet(place)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            self._write("", self.spark.createDataFrame([], "erased boolean"), "overwrite", place)
+
     def log_keyed(self, attempts: Iterable[str]) -> None:
         """Note that the messages of these landings are in ``landed_keys``."""
         if rows := [(a, None, None, True) for a in attempts]:
@@ -283,7 +306,7 @@ class Warehouse:
 
     def replace_run_rejects(self, run_id: str, rejects: DataFrame) -> None:
         """Quarantine rows of one run (source, item, reason), replacing what a retry of it wrote before."""
-        self.replace_rejects([run_id], rejects.withColumn("run_id", F.lit(run_id)), f"rejects-{run_id}")
+        self.replace_rejects([run_id], rejects.withColumn("run_id", F.lit(run_id)))
 
     def add_run_rejects(self, run_id: str, rejects: DataFrame) -> None:
         """Quarantine rows of one run, keeping those that an earlier attempt at it found.
@@ -294,13 +317,13 @@ class Warehouse:
         before = self.read("rejects").where(F.col("run_id") == F.lit(run_id)).select(*columns)
         self.replace_run_rejects(run_id, before.unionByName(rejects.select(*columns)).distinct())
 
-    def replace_rejects(self, run_ids: Iterable[str], rejects: DataFrame, label: str) -> None:
+    def replace_rejects(self, run_ids: Iterable[str], rejects: DataFrame) -> None:
         """Replace the quarantine rows of all ``run_ids`` with ``rejects`` (source, item, reason, run_id).
 
         A marker row without a source goes to each run, so a run that rejects nothing any more loses its old rows.
         """
         markers = self.spark.createDataFrame([(None, None, None, r) for r in run_ids], EXTRA_SCHEMAS["rejects"])
-        staged = self.stage(rejects.select("source", "item", "reason", "run_id").unionByName(markers), label)
+        staged = self.stage(rejects.select("source", "item", "reason", "run_id").unionByName(markers), "rejects")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.path("rejects")))
 

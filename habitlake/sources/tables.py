@@ -27,6 +27,10 @@ SCHEMAS: dict[str, str] = {
         "compliance_ratio decimal(5,2), created_at timestamp, user_id bigint"
     ),
     "recipients": "user_id bigint, email string",
+    "raw_export": (
+        "line_no bigint, raw_event_id string, received_at string, data_source string, message_id string, "
+        "run_id string, payload string"
+    ),
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 

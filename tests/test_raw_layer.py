@@ -80,7 +80,7 @@ def test_keys_missing_after_a_stop_are_added_by_the_next_load(spark, small, tmp_
     wh = Warehouse.seed(spark, small, str(tmp_path / "wh"), ["raw_events"])
     RL.build_keys(wh)
     lost = frame(spark, "raw_events", [raw_row("e", update(7, 7, "2026-01-05 15:00:00", "gym"), "stopped", at(6))])
-    wh.log_landing("stopped", [at(6).date()])  # what a load has written when it stops before the keys
+    wh.log_landing([("stopped", at(6).date())])  # what a load has written when it stops before the keys
     wh.append("raw_events", lost)
     assert rows(JB.land_feed(wh, Tables(spark, small).feed_pages, None, RUN, AS_OF), "message_id") == [("8",), ("9",)]
     assert rows(wh.read("landed_keys")) == rows(RL.message_keys(wh.read("raw_events")))

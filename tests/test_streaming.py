@@ -1,16 +1,21 @@
 """Streaming landing and fact maintenance equal their batch forms, across restarts."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from habitlake.operators import facts as FA
 from habitlake.plans import jobs as JB
+from habitlake.plans import queries as Q
 from habitlake.plans.store import Warehouse
+from habitlake.session import use_utc
 from habitlake.sources.tables import Tables
 from habitlake.streaming import jobs as SJ
 from habitlake.streaming import landing as SL
+from tests.builders import HABITS, UTC, frame, page, raw_row, update, write_tables
 
 COLS = ["message_id", "user_id", "update_id", "data_source"]
 
@@ -47,7 +52,7 @@ def test_fact_stream_equals_replay_upserted_into_stored_facts(spark, small, tmp_
     raw = t.raw_events
     for part in (raw.where(F.col("received_at") < "2025-06-01"), raw.where(F.col("received_at") >= "2025-06-01")):
         wh.append("raw_events", part)
-        SJ.drain(SJ.start_fact_stream(spark, wh, checkpoint, "facts", files_per_batch=1))
+        SJ.drain(SJ.start_fact_stream(spark, wh, checkpoint, "facts", files_per_batch=120))
     got = sorted(tuple(r) for r in FA.current_facts(wh.read("habits_logs")).collect())
 
     replay_wh = Warehouse.seed(spark, small, str(tmp_path / "replay"), ["raw_events", "habits"])
@@ -72,3 +77,30 @@ def test_feed_stream_recovers_from_a_failed_batch(spark, small, tmp_path):
     SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", files_per_batch=4))
     appended = wh.read("raw_events").where(F.col("run_id").startswith("stream__feed__"))
     assert sorted(tuple(r) for r in appended.select(*COLS).collect()) == expected
+
+
+def test_the_copy_polled_first_is_landed(spark, tmp_path):
+    use_utc(spark)
+    hour = lambda h: dt.datetime(2026, 1, 6, h, tzinfo=UTC)
+    sent = lambda i, message: update(i, message, "2026-01-06 09:00:00", "gym ✅")  # made up for the test
+    pages = frame(spark, "feed_pages", [page(2, hour(11), [sent(150, 1), sent(10, 2)]), page(1, hour(10), [sent(200, 1)]),
+                                        (3, None, None, 200, page(3, hour(1), [sent(160, 1), sent(161, 3)])[4])])
+    for name, groups in {"together": [SL.poll_days(pages)], "apart": [[d] for d in SL.poll_days(pages)]}.items():
+        wh = Warehouse(spark, str(tmp_path / name))
+        wh.overwrite("habits", frame(spark, "habits", HABITS))
+        for days in groups:
+            SL.land_poll_days(pages, f"{wh.root}/_landing", days)
+            SJ.drain(SJ.start_feed_stream(spark, wh, f"{wh.root}/_landing", f"{wh.root}/_checkpoint"))
+        assert sorted((r.message_id, r.update_id) for r in wh.read("raw_events").collect()) == [("1", 200), ("2", 10), ("3", 161)]
+
+
+def test_progress_after_the_stream_counts_late_facts(spark, tmp_path):
+    use_utc(spark)
+    raw = [raw_row(f"r{i}", update(i, i, f"2026-03-{day:02} 15:00:00", text), "run", dt.datetime(2026, 3, 9, tzinfo=UTC))
+           for i, (day, text) in enumerate([(3, "gym ✅"), (4, "gym ✅"), (4, "gym ❌"), (5, "dormir 7"), (6, "dormir 8")], 1)]
+    given = write_tables(spark, str(tmp_path / "given"), {"raw_events": raw, "habits": HABITS, "monthly_progress": [
+        ("202603", 2, Decimal("4.00"), dt.datetime(2026, 3, 2, tzinfo=UTC), 9)], "habits_logs": [
+        (dt.date(2026, 3, 7), Decimal("1.00"), 1, 1, None)]})
+    rows = {(r.user_id, r.habit_id): r.mtd_value for r in Q.stream_progress(spark, given).collect()}
+    assert rows == {(1, 1): Decimal("2.00"), (1, 4): Decimal("15.00"), (9, 2): Decimal("4.00")}
+    assert sorted(r.update_id for r in Q.run_payloads(spark, given).collect()) == [1, 2, 3, 4, 5]
