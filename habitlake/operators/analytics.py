@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ from habitlake.sources import feed as FD
 
 MICROS_PER_HOUR = 3_600_000_000
 
+#: Users who logged anything in so many days count as active, and as stopped if they log nothing in the next RISK_DAYS.
+ACTIVE_DAYS, RISK_DAYS = 84, 28
+RISK_SPANS = (7, 14, 28, 84)
+
 
 def reject_summary(outcomes: DataFrame) -> DataFrame:
     """Landed payloads per (run_id, outcome, reason)."""
@@ -282,3 +289,68 @@ def target_suggestions(facts: DataFrame, habits: DataFrame, month: str, months:
         "habit_id", "name", F.col("monthly_target").alias("current_target"), "user_months", "users",
         "median_final", F.round(F.col("median_final"), 0).cast("int").alias("suggested_target"),
     )
+
+
+def retention_cohorts(facts: DataFrame) -> DataFrame:
+    """How many of the users who started in a month logged anything in each month since, months without any included."""
+    month = F.year("date") * 12 + F.month("date") - 1
+    active = facts.select("user_id", month.alias("month")).distinct()
+    started = active.groupBy("user_id").agg(F.min("month").alias("start"))
+    counts = active.join(started, "user_id").groupBy("start", (F.col("month") - F.col("start")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active"))
+    last = facts.agg(F.max(month)).first()[0] or 0
+    grid = started.groupBy("start").agg(F.count(F.lit(1)).alias("users")).select(
+        "start", "users", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("start"))).alias("months_since"))
+    active_count = F.coalesce("active", F.lit(0).cast("long"))
+    cohort = F.concat(F.floor(F.col("start") / 12).cast("string"), F.lpad((F.col("start") % 12 + 1).cast("string"), 2, "0"))
+    return grid.join(counts, ["start", "months_since"], "left").select(
+        cohort.alias("cohort"), "months_since", "users", active_count.alias("active"), (active_count / F.col("users")).alias("share"))
+
+
+def reminders(facts: DataFrame, habits: DataFrame, day: dt.date, look_back: int) -> DataFrame:
+    """Active habits that a user logged in the ``look_back`` days before ``day`` but not on it, with a text that names them."""
+    near = facts.where(F.col("date").between(F.lit(day - dt.timedelta(look_back)), F.lit(day)))
+    last = near.groupBy("user_id", "habit_id").agg(F.max("date").alias("last_date")).where(F.col("last_date") < F.lit(day))
+    active = habits.where(F.coalesce("is_active", F.lit(True))).groupBy("habit_id").agg(F.min("name").alias("name"))
+    due = last.join(small_side(active), "habit_id").groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("habit_id", "name"))).alias("due"), F.max("last_date").alias("last_date"))
+    return due.select("user_id", F.col("due.habit_id").alias("habit_ids"), "last_date",
+                      F.concat(F.lit("Hoy todavía no anotaste: "), F.concat_ws(", ", F.col("due.name"))).alias("message"))
+
+
+def _habits_of_logging(facts: DataFrame, day: dt.date) -> DataFrame:
+    """Each user active in the 84 days up to ``day``: when they last logged and on how many days of the last 7, 14, 28 and 84."""
+    age = F.date_diff(F.lit(day), "date")
+    days = facts.where(age.between(0, ACTIVE_DAYS - 1)).select("user_id", "date", age.alias("age")).distinct()
+    within = [F.count_if(F.col("age") < n).cast("double").alias(f"days_{n}") for n in RISK_SPANS]
+    return days.groupBy("user_id").agg(F.max("date").alias("last_date"), F.min("age").cast("double").alias("silent"), *within)
+
+
+def _stopped(users: DataFrame, facts: DataFrame, day: dt.date) -> DataFrame:
+    after = F.date_diff("date", F.lit(day))
+    later = facts.where(after.between(1, RISK_DAYS)).select("user_id", F.lit(False).alias("stopped")).distinct()
+    return users.join(later, "user_id", "left").withColumn("stopped", F.coalesce("stopped", F.lit(True)))
+
+
+def fit_dropout_model(facts: DataFrame, day: dt.date, snapshots: int = 4):
+    """A logistic regression on who stopped after earlier days, each ``RISK_DAYS`` apart. Facts after ``day`` aren't read."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+
+    known = facts.where(F.col("date") <= F.lit(day))
+    days = [day - dt.timedelta(RISK_DAYS * k) for k in range(1, snapshots + 1)]
+    examples = reduce(DataFrame.unionByName, [_stopped(_habits_of_logging(known, d), known, d) for d in days])
+    steps = [Bucketizer(splits=[0, 1, 2, 4, 7, 14, 28, 56, float("inf")], inputCol="silent", outputCol="silence"),
+             OneHotEncoder(inputCol="silence", outputCol="silence_is", handleInvalid="keep"),
+             VectorAssembler(inputCols=["silence_is", *[f"days_{n}" for n in RISK_SPANS]], outputCol="features"),
+             LogisticRegression(labelCol="label", regParam=0.001)]
+    return Pipeline(stages=steps).fit(examples.withColumn("label", F.col("stopped").cast("double")))
+
+
+def dropout_risk(facts: DataFrame, model, day: dt.date) -> DataFrame:
+    """The estimated probability that a user logs nothing in the ``RISK_DAYS`` after ``day``, and whether that came true."""
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(_habits_of_logging(facts, day)).withColumn("score", vector_to_array("probability")[1])
+    return _stopped(scored, facts, day).select("user_id", "last_date", "score", "stopped")

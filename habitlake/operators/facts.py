@@ -79,6 +79,33 @@ def merged_keys_only(merged: DataFrame, new: DataFrame) -> DataFrame:
     return merged.join(new.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi").select(*FACT_COLUMNS)
 
 
+def traced_facts(interpreted: DataFrame) -> DataFrame:
+    """The facts of ``latest_facts`` with the RAW row behind each: that of its update, the first if it landed repeatedly."""
+    landed = interpreted.where(F.col("status") == "candidate").withColumnRenamed("local_date", "date").groupBy(
+        *FACT_KEY, "update_id").agg(F.max("value").alias("value"), F.min(F.struct("received_at", "raw_event_id", "run_id")).alias("row"))
+    return landed.groupBy(*FACT_KEY).agg(F.max_by(F.struct("value", "row"), "update_id").alias("w")).select(
+        *FACT_KEY, "w.value", "w.row.raw_event_id", "w.row.run_id")
+
+
+def trace(stored: DataFrame, traced: DataFrame) -> DataFrame:
+    """Every fact that is stored or follows from RAW, both values, and whether they agree.
+
+    ``status`` is confirmed, different, untraced (no landed message explains the stored fact) or unloaded (not stored).
+    """
+    both = stored.select(*FACT_KEY, F.col("value").alias("stored_value")).join(
+        traced.withColumnRenamed("value", "replayed_value"), FACT_KEY, "full")
+    status = (F.when(F.col("replayed_value").isNull(), "untraced").when(F.col("stored_value").isNull(), "unloaded")
+              .when(F.col("stored_value") == F.col("replayed_value"), "confirmed").otherwise("different"))
+    return both.select(*FACT_KEY, "stored_value", "replayed_value", status.alias("status"), "raw_event_id", "run_id")
+
+
+def changed_facts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys whose value differs between two sets of facts, or that only one of them has."""
+    both = old.select(*FACT_KEY, F.col("value").alias("old_value")).join(
+        new.select(*FACT_KEY, F.col("value").alias("new_value")), FACT_KEY, "full")
+    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def update_outcomes(interpreted: DataFrame, facts: DataFrame) -> DataFrame:
     """Every RAW row as exactly one of fact, superseded, filtered (no_text/no_match) or rejected."""
     kept = facts.select(*FACT_KEY, F.col("update_id").alias("kept_update_id"))

@@ -146,6 +146,32 @@ def interpret_raw(raw: DataFrame, habits: DataFrame, rules: Rules = DEFAULT_RULE
     return interpret_fields(message_fields(raw), habits, rules)
 
 
+def interpret_twice(raw: DataFrame, habits: DataFrame, present: Rules, proposed: Rules) -> DataFrame:
+    """Candidate facts of RAW under two sets of rules, told apart by ``proposed``. Each payload is parsed once."""
+    fields = message_fields(raw).select("user_id", "update_id", "sent_at", "text")
+    read = F.struct("status", F.col("local_date").alias("date"), "habit_id", "value")
+    once = interpret_fields(fields, habits, present).select(*fields.columns, read.alias("old"))
+    twice = interpret_fields(once, habits, proposed).select("user_id", "update_id", F.explode(F.array(
+        F.struct(F.lit(False).alias("proposed"), F.col("old").alias("fact")),
+        F.struct(F.lit(True).alias("proposed"), read.alias("fact")))).alias("r"))
+    return twice.where(F.col("r.fact.status") == "candidate").select("user_id", "update_id", "r.proposed", "r.fact.date",
+                                                                     "r.fact.habit_id", "r.fact.value")
+
+
+def replies(interpreted: DataFrame) -> DataFrame:
+    """What to answer to each text message of a known chat: what was stored, or why nothing was."""
+    stored, status = F.col("status") == "candidate", F.col("status")
+    outcome = F.when(stored, "stored").when(status == "rejected", "rejected").otherwise("not_understood")
+    reply = (F.when(stored, F.concat_ws(" ", F.lit("Anotado:"), "habit", F.col("local_date").cast("string"), F.lit("="),
+                                        F.col("value").cast("int").cast("string")))
+             .when(status == "rejected", F.concat(F.lit("No pude anotar tu mensaje: "), "reason"))
+             .otherwise("No entendí tu mensaje. Nombrá un hábito, por ejemplo: gym"))
+    only = lambda c: F.when(stored, F.col(c))
+    return interpreted.where(F.col("has_text") & (F.col("user_id") != 0)).select(
+        "user_id", "message_id", outcome.alias("outcome"), F.when(status == "rejected", F.col("reason")).alias("reason"),
+        only("habit_id").alias("habit_id"), only("local_date").alias("date"), only("value").alias("value"), reply.alias("reply"))
+
+
 def with_text(interpreted: DataFrame) -> DataFrame:
     return interpreted.where(F.col("has_text"))
 

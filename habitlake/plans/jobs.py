@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from habitlake.config import DEFAULT_RULES_CONFIG, DEFAULT_SCORING, Rules, Scoring
 from habitlake.functions import time as TM
+from habitlake.operators import analytics as AN
+from habitlake.operators import checks as CK
+from habitlake.operators import conform as CF
 from habitlake.operators import facts as FA
 from habitlake.operators import ingest as IG
 from habitlake.operators import interpret as IN
@@ -43,6 +46,10 @@ class JobStopped(RuntimeError):
     """Raised when a job is stopped at a requested point (used to exercise restarts)."""
 
 
+class ConstraintsBroken(RuntimeError):
+    """Stored tables break constraints that a job depends on."""
+
+
 def _checkpoint(stop_after: str | None, point: str) -> None:
     if stop_after == point:
         raise JobStopped(point)
@@ -149,9 +156,15 @@ def close_months(wh: Warehouse, months: Sequence[str], as_of: Instant, scoring:
     return wh.read_months("monthly_report", months)
 
 
-def month_close(wh: Warehouse, as_of: Instant, month: str | None = None, scoring: Scoring = DEFAULT_SCORING
-                ) -> DataFrame:
-    """Close the month of ``as_of`` (or ``month``); returns the whole monthly_report."""
+def month_close(wh: Warehouse, as_of: Instant, month: str | None = None, scoring: Scoring = DEFAULT_SCORING,
+                blocking: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Close the month of ``as_of`` (or ``month``); returns the whole monthly_report.
+
+    With ``blocking`` checks (see ``require_clean``) the tables are checked first, and the month stays open if one fails.
+    """
+    if blocking:
+        write_violations(wh)
+        require_clean(wh, blocking)
     close_months(wh, [month or TM.close_month_of(as_of)], as_of, scoring)
     return wh.read("monthly_report")
 
@@ -172,6 +185,49 @@ def rebuild_marts(wh: Warehouse, as_of: Instant, scoring: Scoring = DEFAULT_SCOR
     return wh.read("monthly_progress")
 
 
+def conform_table(wh: Warehouse, name: str, rows: DataFrame, as_of: Instant) -> DataFrame:
+    """Store loosely typed ``rows`` as table ``name`` with its declared types and defaults.
+
+    Returns, for each column, how many values didn't fit and how many defaults were filled.
+    """
+    conformed = CF.conform(rows, name, TM.instant_literal(as_of)).checkpoint()
+    wh.overwrite(name, conformed)
+    return CF.conform_summary(conformed, name)
+
+
+def dropout_risk(wh: Warehouse, day: dt.date, fit: bool = True) -> DataFrame:
+    """Score the users active by ``day``. The model is fitted and saved first, or with ``fit`` false the saved one is used."""
+    from pyspark.ml import PipelineModel
+
+    facts = FA.current_facts(wh.read("habits_logs"))
+    path = f"{wh.root}/_models/dropout"
+    if fit:
+        AN.fit_dropout_model(facts, day).write().overwrite().save(path)
+    return AN.dropout_risk(facts, PipelineModel.load(path), day)
+
+
+def write_violations(wh: Warehouse) -> DataFrame:
+    """Check all stored tables and keep the summary as table ``violations``: (table_name, check_name, count)."""
+    tables = {name: wh.read(name) for name in ("raw_events", "habits", "habits_logs", "monthly_progress", "monthly_report")}
+    wh.overwrite("violations", CK.constraint_violations(
+        CK.domain_violations(tables), CK.orphan_rows(tables, tables["habits"]), CK.duplicate_keys(tables)))
+    return wh.read("violations")
+
+
+def require_clean(wh: Warehouse, blocking: Sequence[tuple[str, str]]) -> None:
+    """Raise ``ConstraintsBroken`` if the last ``write_violations`` found any of the ``blocking`` (table, check name) pairs."""
+    found = [tuple(r) for r in wh.read("violations").collect()]  # a row for each check at most
+    if broken := [r for r in found if r[:2] in set(blocking)]:
+        raise ConstraintsBroken(broken)
+
+
+def reminder_outbox(wh: Warehouse, day: dt.date, look_back: int = 7) -> DataFrame:
+    """Write the reminders of one local day, replacing those written for it before; returns them."""
+    facts = wh.read_months("habits_logs", sorted({(day - dt.timedelta(k)).strftime("%Y%m") for k in range(look_back + 1)}))
+    wh.replace_partition("reminders", day.isoformat(), AN.reminders(FA.current_facts(facts), wh.read("habits"), day, look_back))
+    return wh.read("reminders").where(F.col("day") == F.lit(day)).drop("day")
+
+
 def monthly_mailing(wh: Warehouse, as_of: Instant | None, month: str | None = None) -> DataFrame:
     """Render the close month's report (or ``month``'s) for every recipient with a valid address into the outbox.
 

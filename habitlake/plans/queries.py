@@ -7,7 +7,10 @@ parameters live next to them (``*_for``) for callers who need other values.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +119,30 @@ def update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("raw_event_id", "outcome", "reason")
 
 
+def trace_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or replayed fact with the landed message behind it, and whether both sides agree."""
+    t = _tables(spark, data_dir)
+    return FA.trace(FA.current_facts(t.habits_logs), FA.traced_facts(interpreted(spark, data_dir)))
+
+
+#: Other spellings of the keywords: (keyword, habit), in the order in which they are tried.
+PROPOSED_RULES = (("gym", "gym"), ("Gym", "gym"), ("gimnasio", "gym"), ("leer", "leer"), ("Leer", "leer"), ("ingles", "ingles"),
+                  ("inglés", "ingles"), ("INGLES", "ingles"), ("dormir", "dormir"), ("dormí", "dormir"))
+
+
+def preview_rules_for(spark: SparkSession, data_dir: str, keywords: Sequence[str | tuple[str, str]]) -> DataFrame:
+    t = _tables(spark, data_dir)
+    checkpoint_root(spark)
+    proposed = replace(DEFAULT_RULES_CONFIG, keywords=tuple(keywords))
+    facts = IN.interpret_twice(t.raw_events, t.habits, DEFAULT_RULES_CONFIG, proposed).checkpoint()
+    return FA.changed_facts(FA.latest_facts(facts.where("not proposed")), FA.latest_facts(facts.where("proposed")))
+
+
+def preview_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts that would change if all of RAW were read with more spellings of the keywords. Nothing is written."""
+    return preview_rules_for(spark, data_dir, PROPOSED_RULES)
+
+
 def current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily facts, one row per key, repeated and conflicting rows resolved."""
     return FA.current_facts(_tables(spark, data_dir).habits_logs)
@@ -321,7 +348,7 @@ DAILY_TABLES = ["raw_events", "habits", "habits_logs", "monthly_progress"]
 def scratch_warehouse(spark: SparkSession, data_dir: str, label: str, tables: list[str] | None = None) -> Warehouse:
     """A new warehouse in the shared checkpoint folder, seeded with the tables of ``data_dir``."""
     use_utc(spark)
-    return Warehouse.seed(spark, data_dir, scratch_path(spark, label), tables or ALL_TABLES)
+    return Warehouse.seed(spark, data_dir, scratch_path(spark, label), ALL_TABLES if tables is None else tables)
 
 
 def land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,24 +497,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary of domain, reference and uniqueness failures per table and check, written for load gates."""
-    tables = _checked(spark, data_dir)
-    summary = CK.constraint_violations(
-        CK.domain_violations(tables), CK.orphan_rows(tables, tables["habits"]), CK.duplicate_keys(tables)
-    )
-    wh = Warehouse(spark, scratch_path(spark, "violations"))
-    return wh.stage(summary, "constraint_violations")
+    return JB.write_violations(scratch_warehouse(spark, data_dir, "violations", CHECKED_TABLES))
 
 
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stored tables conformed to their schemas: per column, cast failures and defaults filled."""
-    checkpoint_root(spark)
-    stamp = TM.instant_literal("2026-04-15T05:00:00Z")
-    parts = [CF.conform_summary(CF.conform(df, name, stamp), name)
-             for name, df in _checked(spark, data_dir).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Five tables read with the types of their files and written in their declared ones.
+
+    Returns, for each column, the values lost by the cast and the defaults filled.
+    """
+    wh = scratch_warehouse(spark, data_dir, "conform", [])
+    return reduce(DataFrame.unionByName, [
+        JB.conform_table(wh, name, spark.read.parquet(table_path(data_dir, name)), "2026-04-15T05:00:00Z") for name in CHECKED_TABLES])
 
 
 def progress_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,7 +623,7 @@ def replay_runs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming ------------------------------------------------------------------------------------
 
-def _streamed_feed(spark: SparkSession, data_dir: str) -> Warehouse:
+def _streamed_feed(spark: SparkSession, data_dir: str, reply: bool = False) -> Warehouse:
     """Run the feed stream over the feed's poll days in two sessions, restarting from its checkpoint."""
     wh = scratch_warehouse(spark, data_dir, "stream-feed", ["raw_events", "habits"])
     pages = _tables(spark, data_dir).feed_pages
@@ -613,7 +633,7 @@ def _streamed_feed(spark: SparkSession, data_dir: str) -> Warehouse:
     days = SL.poll_days(pages)
     for session in SL.day_groups(days, -(-len(days) // 2) or 1):
         SL.land_poll_days(pages, landing, session)
-        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed"))
+        SJ.drain(SJ.start_feed_stream(spark, wh, landing, checkpoint, "feed", reply=reply))
     return wh
 
 
@@ -623,6 +643,11 @@ def stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("raw_events").where(F.col("run_id").startswith("stream__feed__"))
 
 
+def stream_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer to each text message that the feed stream lands: what was stored, or why nothing was."""
+    return _streamed_feed(spark, data_dir, reply=True).read("replies").drop("run_id")
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, updates and payloads quarantined by the feed stream."""
     return SJ.stream_rejects(_streamed_feed(spark, data_dir), "feed")
@@ -670,3 +695,19 @@ def target_suggestions_for(spark: SparkSession, data_dir: str, month: str = "202
 def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per habit, the monthly value the median user reached in the three months before March 2026."""
     return target_suggestions_for(spark, data_dir)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users still logging, by the month they started and the months since."""
+    return AN.retention_cohorts(FA.current_facts(_tables(spark, data_dir).habits_logs))
+
+
+def reminder_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders of 28 February 2026 for habits that users logged in the week before but not on that day."""
+    return JB.reminder_outbox(scratch_warehouse(spark, data_dir, "reminders", ["habits", "habits_logs"]), dt.date(2026, 2, 28))
+
+
+def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each user active by 31 January 2026 logs nothing in the four weeks after, by a model saved for later days."""
+    wh = scratch_warehouse(spark, data_dir, "dropout", ["habits_logs"])
+    return JB.dropout_risk(wh, dt.date(2026, 1, 31))

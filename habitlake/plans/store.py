@@ -304,6 +304,17 @@ class Warehouse:
         (_by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_date").parquet(self.path(name)))
 
+    def replace_partition(self, name: str, value: str, df: DataFrame) -> None:
+        """Replace the rows of one partition (a day, a run), also by none."""
+        rows = self.stage(df.select(*[c for c in _columns(name) if c != PARTITIONS[name]]), name)
+        self._write("", rows, "overwrite", f"{self.path(name)}/{PARTITIONS[name]}={value}")
+
+    def add_run_replies(self, run_id: str, replies: DataFrame) -> None:
+        """Answers of one stream batch. A batch that runs again keeps those that it wrote before."""
+        before = self.read("replies").where(F.col("run_id") == F.lit(run_id)).drop("run_id")
+        new = replies.join(before, ["user_id", "message_id"], "left_anti")
+        self.replace_partition("replies", run_id, before.unionByName(new))
+
     def replace_run_rejects(self, run_id: str, rejects: DataFrame) -> None:
         """Quarantine rows of one run (source, item, reason), replacing what a retry of it wrote before."""
         self.replace_rejects([run_id], rejects.withColumn("run_id", F.lit(run_id)))
