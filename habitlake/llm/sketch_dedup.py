@@ -85,21 +85,22 @@ def _alike(a: np.ndarray, b: np.ndarray, threshold_pct: int) -> bool:
     return 100 * both >= threshold_pct * (len(a) + len(b) - both)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
-    """The distinct (a, b) of ``pairs`` whose full shingle sets are similar enough.
+def promising(pairs: DataFrame, texts: DataFrame, threshold_pct: int) -> DataFrame:
+    """The distinct (a, b) of ``pairs`` whose sketches don't differ too much.
 
-    Pairs whose sketches already differ too much are dropped first: among the smallest hashes of both texts together,
-    the share that both retain estimates the similarity.
+    Among the smallest hashes of both texts together, the share that both retain estimates the similarity.
     """
     side = lambda name: texts.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     seen = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
-    near = stage(pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b").filter(
+    return stage(pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b").filter(
         F.size(F.array_intersect(seen, F.array_intersect("sketch_a", "sketch_b"))) * RETAINED
         >= least_shared(threshold_pct) * F.size(seen)).select("a", "b"), "sketch-pairs")
-    needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    read = docs.join(needed, "id", "left_semi")
-    both = (near.join(read.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(read.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
+
+
+def confirmed(near: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
+    """The (a, b) of ``near`` whose full shingle sets are similar enough."""
+    text = lambda name: docs.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    both = near.hint("merge").join(text("b"), "b").hint("merge").join(text("a"), "a")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, None  # the rows come in order of a, so its set is mostly the one of the row before
@@ -175,8 +176,10 @@ def compared_in_blocks(rest: DataFrame, docs: DataFrame, width: int, threshold_p
 def links(texts: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
     """(a, b): enough links between similar texts to join every group of them."""
     lists = stage(inverted_lists(texts, threshold_pct), "sketch-lists")
+    # only texts on a list are ever compared: they are picked out once, as all others would move with them in each round
+    docs = stage(docs.join(lists.select("id").distinct().hint("merge"), "id", "left_semi"), "listed-texts")
     fits = lambda x, y: 100 * F.least(x, y) >= threshold_pct * F.greatest(x, y)
-    found, group = None, lists.withColumn("group", F.col("id"))
+    found, compared, group = None, None, lists.withColumn("group", F.col("id"))
     for k in range(ROUNDS + 1):
         order = F.struct(F.lit(0) if k else F.col("odd"), F.xxhash64("id", F.lit(k)), "id", "n_shingles", "group")
         split = group.groupBy("value").agg(
@@ -192,7 +195,10 @@ def links(texts: DataFrame, docs: DataFrame, width: int, threshold_pct: int) ->
             pairs = short.select("value", F.col("id").alias("a"), F.col("group").alias("g"), F.col("n_shingles").alias("m")
                                  ).join(short, "value").filter((F.col("group") != F.col("g")) & (F.col("a") < F.col("id"))
                                                                ).select("a", F.col("id").alias("b"), "m", "n_shingles")
-        new = confirmed(pairs.filter(fits(F.col("m"), F.col("n_shingles"))), texts, docs, width, threshold_pct)
+        pairs = pairs.filter(fits(F.col("m"), F.col("n_shingles"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        near = promising(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), texts, threshold_pct)
+        compared = near if compared is None else compared.unionByName(near)
+        new = confirmed(near, docs, width, threshold_pct)
         if k == ROUNDS:
             new = new.unionByName(compared_in_blocks(rest.filter(F.col("n") > LONG_LIST), docs, width, threshold_pct))
         found = stage(new if found is None else found.unionByName(new), "sketch-links")
