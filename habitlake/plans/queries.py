@@ -656,8 +656,9 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     """Run the fact stream over the given RAW table in place, and start it again from its checkpoint."""
     wh = scratch_warehouse(spark, data_dir, "stream-facts", ["habits", "habits_logs", "monthly_progress"])
+    given = table_path(data_dir, "raw_events") + "*"  # as a pattern it may also be a single file
     for _ in range(2):
-        SJ.drain(SJ.start_fact_stream(spark, wh, f"{wh.root}/_checkpoints/facts", folder=table_path(data_dir, "raw_events")))
+        SJ.drain(SJ.start_fact_stream(spark, wh, f"{wh.root}/_checkpoints/facts", folder=given))
     return wh
 
 

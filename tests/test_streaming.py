@@ -104,3 +104,9 @@ def test_progress_after_the_stream_counts_late_facts(spark, tmp_path):
     rows = {(r.user_id, r.habit_id): r.mtd_value for r in Q.stream_progress(spark, given).collect()}
     assert rows == {(1, 1): Decimal("2.00"), (1, 4): Decimal("15.00"), (9, 2): Decimal("4.00")}
     assert sorted(r.update_id for r in Q.run_payloads(spark, given).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_facts_are_streamed_from_a_table_that_is_one_file(spark, small):
+    stored, replayed = (q(spark, small) for q in (Q.current_facts, Q.daily_facts))
+    assert os.path.isfile(os.path.join(small, "raw_events.parquet"))
+    assert sorted(Q.stream_facts(spark, small).collect()) == sorted(FA.merge_facts(stored, replayed).collect())
