@@ -25,7 +25,8 @@ from habitlake.session import scratch_path
 
 #: Shorter payloads are stored again rather than referred to.
 REVISIT_FROM = 1000
-RECORDS_PER_FILE = 20_000
+#: A file is closed once its records take so many compressed bytes, as readers load one file at a time.
+FILE_BYTES = 32_000_000
 EMPTY_MEMBER = gzip.compress(b"", 6, mtime=0)
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -78,12 +79,13 @@ def read_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byte
         yield headers, body
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to compressed archives below ``path``.
 
     The payload is the page in UTF-8; a null page is empty. Of several equal payloads of ``REVISIT_FROM`` bytes or more
     the one with the largest page_id is stored, and the other records refer to it. Rows without a page_id, and rows that
-    repeat the largest one, are stored in full.
+    repeat the largest one, are stored in full. Each task fills files of ``file_bytes`` and one record at most, in folders
+    ``part=0``, ``part=1`` and so on.
     """
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn(
         "digest", F.sha1("payload"))
@@ -94,17 +96,19 @@ def write_archives(pages: DataFrame, path: str) -> None:
         "first", F.when(F.col("page_id") < F.col("first"), F.col("first")))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
-            out = []
+            out, parts = [], []
             for page_id, url, payload, digest, first in zip(*(batch.column(c).to_pylist() for c in (
                     "page_id", "url", "payload", "digest", "first")), strict=True):
                 member = gzip.compress(record(page_id, url, payload, digest, first), 6, mtime=0)
                 out.append((member if member[-1] == 0 else member + EMPTY_MEMBER)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
+                parts.append(written // file_bytes)
+                written += len(out[-1]) + 1
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), pa.array(parts, pa.int64())], ["value", "part"])
 
-    (marked.select("page_id", "url", "payload", "digest", "first").mapInArrow(packed, "value binary")
-     .select(F.col("value").cast("string")).write.option("lineSep", "\0")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    (marked.select("page_id", "url", "payload", "digest", "first").mapInArrow(packed, "value binary, part long")
+     .select(F.col("value").cast("string"), "part").write.partitionBy("part").option("lineSep", "\0").text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
