@@ -188,7 +188,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     numbers = F.transform(F.col(vector_col), lambda x: x.cast("double"))
     sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     every = vectors.select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), numbers.alias("v"))
-    usable = every.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("v", sound) & F.exists("v", lambda x: x != 0))
+    comparable = F.coalesce(F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("v", sound) & F.exists(
+        "v", lambda x: x != 0), F.lit(False))
+    usable = every.filter(comparable)
     alike = stage(usable.groupBy("label", "v").agg(F.min("id").alias("first"), F.count("*").alias("n")), "vectors")
     sizes = alike.groupBy("label", F.size("v").alias("width")).agg(F.ceil(F.count("*") * OVERLAP / REGION).alias("k"))
     several = sizes.withColumn("k", F.when(F.col("k") <= OVERLAP, 1).otherwise(F.col("k")))
@@ -238,7 +240,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     of = usable.join(alike.select("label", "v", "first", "n"), ["label", "v"]).select("id", "first", "n").join(
         counts, F.col("first") == F.col("a")).join(linked, F.col("first") == F.col("node"), "left").select(
         "id", (F.col("others") + F.col("n") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    alone = every.join(of.select("id"), "id", "left_anti").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    alone = every.filter(~comparable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return of.unionByName(alone).select(F.col("id").cast(kind).alias(id_col), "n_links", "component_id").withColumn(
         "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
