@@ -25,7 +25,6 @@ EMBEDDING = 8
 FILTERS = 32
 HIDDEN = 12
 TRAINING_ROWS = 6_000
-TRAINING_BYTES = 6_000
 EPOCHS = 8
 KEEP_AT = 0.7
 BLOCK = 128
@@ -97,6 +96,18 @@ def chunked(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return chunks, first[:-1]
 
 
+def _winners(net: Network, chunks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chunks that have the largest activation of some hidden unit in their text, and where each text's begin.
+
+    Only they get a gradient, so a text of any length is learned from whole at the cost of a few chunks.
+    """
+    hidden = net.pooled(chunks)
+    owner = np.repeat(np.arange(len(first)), np.diff([*first, len(chunks)]))
+    won = ((hidden == np.maximum.reduceat(hidden, first, axis=0)[owner]) & (hidden > 0)).any(1)
+    won[first] = True
+    return chunks[won], np.searchsorted(owner[won], np.arange(len(first)))
+
+
 def _gradients(net: Network, chunks: np.ndarray, first: np.ndarray, good: np.ndarray, weight: np.ndarray
                ) -> list[np.ndarray]:
     """Gradients of the weighted logistic loss; only the places that won a maximum get one."""
@@ -134,7 +145,7 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = EPOCHS, seed: int
             some = order[k:k + 32]
             t += 1
             rate = 0.004 * (1 - t / (total + 1))
-            for p, g, m in zip(net.parts(), _gradients(net, *chunked([texts[i] for i in some]), good[some], weight[some]),
+            for p, g, m in zip(net.parts(), _gradients(net, *_winners(net, *chunked([texts[i] for i in some])), good[some], weight[some]),
                                means, strict=True):
                 g = g / len(some)
                 m[0] += 0.1 * (g - m[0])
@@ -152,17 +163,13 @@ def learned_network(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING
     """Fit a network on at most ``max_rows`` labelled documents that are not held out.
 
     They are those with the smallest hashes of their ids: a random but repeatable choice. Half of the places, as
-    far as there are enough, go to each label. The fit sees one run of ``TRAINING_BYTES`` bytes of a longer text,
-    from a place that the id's hash picks; scores always come from whole texts.
+    far as there are enough, go to each label. The fit sees their whole texts.
     """
     known = (labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
              .groupBy("doc_id").agg(F.max("quality").alias("quality")).withColumn("h", F.xxhash64("doc_id")))
     each = [known.filter(F.col("quality") == q).orderBy("h", "doc_id").limit(max_rows // 2) for q in (0, 1)]
-    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    spare = F.greatest(F.octet_length(text) - TRAINING_BYTES, F.lit(0)) + 1
     rows = docs.select("doc_id", "text").join(F.broadcast(each[0].unionByName(each[1])), "doc_id").select(
-        "h", "doc_id", "quality", F.substring(text, F.pmod("h", spare).cast("int") + 1, F.lit(TRAINING_BYTES))
-        .alias("text")).toArrow().sort_by([("h", "ascending"), ("doc_id", "ascending")])
+        "h", "doc_id", "quality", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).toArrow().sort_by([("h", "ascending"), ("doc_id", "ascending")])
     return train([bytes(t) for t in rows["text"].to_pylist()], rows["quality"].to_numpy())
 
 
