@@ -67,6 +67,17 @@ def test_network_learns_and_scores_odd_texts(spark):
     assert rows[40].score == rows[41].score
 
 
+def test_winning_chunks_have_the_whole_gradient():
+    draw = np.random.default_rng(5)
+    net = byte_network.Network.fresh()
+    chunks, first = byte_network.chunked([bytes(draw.integers(1, 256, n, dtype=np.uint8)) for n in (30, 40_000, 0, 9_000)])
+    good, weight = np.array([1, 0, 1, 0], np.float32), np.ones(4, np.float32)
+    some, at = byte_network._winners(net, chunks, first)
+    assert len(some) < len(chunks) / 2
+    for a, b in zip(byte_network._gradients(net, chunks, first, good, weight), byte_network._gradients(net, some, at, good, weight), strict=True):
+        assert np.allclose(a, b, atol=1e-4)
+
+
 def test_chunks_cover_every_byte():
     for n in (0, 1, 511, 512, 513, 1016, 1017, 5000):
         text = bytes(DRAW.randrange(1, 256) for _ in range(n))
@@ -171,13 +182,23 @@ def test_web_archive_round_trip(spark, tmp_path):
     rows = found(web_archive.read_archives(spark, path), "page_id")
     assert {i: bytes(rows[i].content).decode() for i in rows} == {i: "" if i == 1 else html or "" for i, _, html in pages}
     assert [(rows[i].record_type, rows[i].refers_to) for i in (1, 2, 5)] == [("revisit", 2), ("response", None), ("response", None)]
-    files = [p for p in (tmp_path / "w").iterdir() if p.name.startswith("part")]
+    files = [p for p in (tmp_path / "w").rglob("part-*") if p.is_file()]
     assert sum(gzip.decompress(p.read_bytes()).count(b"WARC/1.1\r\n") for p in files) == len(pages)
     damaged = bytearray(gzip.compress(web_archive.record(1, "u", b"abc", "00" * 20, None)))
     with pytest.raises((ValueError, zlib.error)):
         list(web_archive.read_records(iter([bytes(damaged)])))
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    pages = spark.createDataFrame([(i, None, prose(200, random.Random(i))) for i in range(60)], "page_id long, url string, html string")
+    web_archive.write_archives(pages.coalesce(1), str(tmp_path / "w"), 5_000)
+    sizes = [p.stat().st_size for p in (tmp_path / "w").rglob("part-*") if p.is_file()]
+    assert len(sizes) > 5 and max(sizes) < 7_000
+    assert sorted(found(web_archive.read_archives(spark, str(tmp_path / "w")), "page_id")) == list(range(60))
+    web_archive.write_archives(pages.limit(0), str(tmp_path / "empty"))
+    assert web_archive.read_archives(spark, str(tmp_path / "empty")).count() == 0
+
+
 def test_pieces_are_those_of_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -207,6 +228,12 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert vector_graph.audited_recall(unit) >= 0.9
 
 
+def test_a_repeated_id_keeps_all_its_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, None, 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
+    got = vector_graph.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 def test_links_between_many_regions_are_found(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "REGION", 60)
     draw = np.random.default_rng(6)
@@ -252,6 +279,24 @@ def test_elements_around_the_article_are_read():
     assert page_wrappers.article_text(f"<nav>{words}</nav><article>Short</article><div class=comments>{words}</div>") == "Short"
 
 
+def test_names_within_an_article():
+    read = page_wrappers.article_text
+    assert read('<article><header class="entry-header"><h1>My title</h1></header><p>Text</article>') == "My title\n\nText"
+    assert read('<article><p>Text<section class="notice-of-death"><p>He died</section></article>') == "Text\n\nHe died"
+    assert read('<article><p>Text<p class="share">Share this<p>More<ul><li class="ad">Buy<li>One</ul></article>') == "Text\n\nMore\n\nOne"
+    assert read("<article><p>Text<footer>By us</footer></article><header>Site</header>") == "Text"
+
+
+def test_the_wrapper_finds_an_article_without_telling_names(spark):
+    draw = random.Random(9)
+    texts = [prose(60, draw) for _ in range(9)]
+    pages = [(i, f"http://h.test/{i}", f'<div class="upper"><p>{prose(4, draw)}</div><div class="middle"><p>{t}</div><div class="lower">{prose(3, draw)}</div>')
+             for i, t in enumerate(texts)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    assert {i: r.text for i, r in found(page_wrappers.main_texts(rows), "page_id").items()} == dict(enumerate(texts))
+    assert all(page_wrappers.article_text(html) != t for (_, _, html), t in zip(pages, texts, strict=True))
+
+
 def test_text_that_a_host_repeats_is_template(spark):
     draw = random.Random(8)
     texts = [prose(30, draw) for _ in range(12)]
@@ -268,6 +313,16 @@ def test_licence_notices(spark):
     assert {i: (r.family, r.paragraph) for i, r in rows.items()} == {0: ("mit", 1), 4: ("cc-by-nc", 0), 5: ("gpl", 0)}
 
 
+def test_notices_that_no_unit_was_trained_on(spark):
+    texts = {"This data set may be used under the terms of CC BY-NC-SA 4.0": ("cc-by-nc-sa", "4.0"),
+             "Free software under the GNU General Public License, version 2, since 1999": ("gpl", "2"),
+             "// SPDX-License-Identifier: MIT": ("mit", ""), "The code is covered by the Boost Software License 1.0": ("boost", "1.0"),
+             "Our tables are shared under the Open Database License v1.0": ("odbl", "1.0"), "Published under the Creative Commons BY-SA 3.0 licence": ("cc-by-sa", "3.0"),
+             "# SPDX-License-Identifier: LGPL-3.0-only": ("lgpl", "3.0"), "Licensed under the Quux Quibble Licence": None, "She renewed her fishing license": None}
+    rows = found(licence_scan.licence_notices(documents(spark, list(texts))).filter("family <> 'unknown'"))
+    assert {i: (r.family, r.version) for i, r in rows.items()} == {i: x for i, x in enumerate(texts.values()) if x}
+
+
 def test_wrapped_licence_notices(spark):
     texts = ["intro\n\nThis work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License\nmore text",
              "Released under the MIT License\nLicensed under CC BY-SA 4.0"]
