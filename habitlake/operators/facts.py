@@ -9,7 +9,9 @@ day is pre-reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FACT_KEY = ["user_id", "date", "habit_id"]
@@ -42,18 +44,38 @@ def _rank_key(stored: Column | None = None) -> Column:
     return uid * F.lit(_ID_SCALE) + flag * F.lit(_FLAG_SCALE) + slot
 
 
-def _reduce(rows: DataFrame, key: Column) -> DataFrame:
-    grouped = rows.groupBy(*FACT_KEY).agg(F.max_by("value", key).alias("value"), F.max(key).alias("_k"))
+def _reduce(rows: DataFrame, key: Column, by: Sequence[str] = ("date", "habit_id", "user_id")) -> DataFrame:
+    grouped = rows.groupBy(*by).agg(F.max_by("value", key).alias("value"), F.max(key).alias("_k"))
     uid = _high_part(F.col("_k"), _ID_SCALE)
     return grouped.select(
-        "date", "value", "habit_id", "user_id",
+        by[0], "value", *by[1:],
         F.when(uid != _no_id(), uid.cast("long")).alias("update_id"),
     )
 
 
-def latest_facts(candidates: DataFrame) -> DataFrame:
+def latest_facts(candidates: DataFrame, by: Sequence[str] = ("date", "habit_id", "user_id")) -> DataFrame:
     """One fact per key: the candidate with the greatest update_id (ties: the greatest value)."""
-    return _reduce(candidates, _rank_key())
+    return _reduce(candidates, _rank_key(), by)
+
+
+HISTORY_COLUMNS = [*FACT_KEY, "valid_from", "valid_to", "value", "update_id"]
+
+
+def fact_periods(landed: DataFrame) -> DataFrame:
+    """Every value that a fact has had, and from when until when it held.
+
+    ``landed`` are candidate facts with the instant ``valid_from`` at which each landed. An update takes over when it lands,
+    unless a greater one has landed by then. One that landed repeatedly counts at its earliest. Periods are valid input too:
+    joined with candidates of later loads they give the same result as all candidates at once.
+    """
+    once = landed.groupBy(*FACT_KEY, "update_id").agg(
+        F.min(F.struct("valid_from", (-F.col("value")).alias("v"))).alias("first")).select(
+        *FACT_KEY, "update_id", "first.valid_from", (-F.col("first.v")).cast("decimal(5,2)").alias("value"))
+    key = Window.partitionBy(*FACT_KEY)
+    arrival = key.orderBy("valid_from", F.desc("update_id"))
+    before = F.max("update_id").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    held = once.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("update_id") > F.col("_before")))
+    return held.withColumn("valid_to", F.lead("valid_from").over(key.orderBy("valid_from"))).select(*HISTORY_COLUMNS)
 
 
 def current_facts(logs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from habitlake.plans.store import Warehouse
 
 #: Tables with a user column; those of the first group are reported.
 OF_USERS = ("habits_logs", "monthly_progress", "monthly_report", "recipients")
-DERIVED_OF_USERS = ("outbox", "landed_keys", "replies", "reminders")
+DERIVED_OF_USERS = ("outbox", "landed_keys", "replies", "reminders", "fact_history", "set_aside")
 
 
 def concerns(update: Column, users: Sequence[int]) -> Column:

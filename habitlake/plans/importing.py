@@ -67,6 +67,7 @@ def import_raw_export(wh: Warehouse, lines: DataFrame, as_of: JB.Instant, rules:
         F.lit("export").alias("source"), F.col("line_no").cast("string").alias("item"), "reason")
     wh.add_run_rejects("export", rejected)
     landed = outcomes.where(F.col("outcome") == "landed")
+    JB.extend_history(wh, landed)
     JB.upsert_fact_months(wh, FA.latest_facts(IN.candidate_facts(landed)))
     days = landed.select("run_id", F.to_date("received_at").alias("day")).distinct().collect()  # one row for each run
     if days:

@@ -27,11 +27,13 @@ from habitlake.functions import time as TM
 from habitlake.operators import analytics as AN
 from habitlake.operators import checks as CK
 from habitlake.operators import conform as CF
+from habitlake.operators import edits as ED
 from habitlake.operators import facts as FA
 from habitlake.operators import ingest as IG
 from habitlake.operators import interpret as IN
 from habitlake.operators import marts as MA
 from habitlake.operators import render as RE
+from habitlake.operators import repair as RP
 from habitlake.plans import raw_layer as RL
 from habitlake.plans.store import Warehouse
 from habitlake.sources import feed as FD
@@ -93,6 +95,86 @@ def land_feed(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str,
 
 # -- facts ----------------------------------------------------------------------------------------
 
+def store_months(wh: Warehouse, name: str, rows: DataFrame, months: Sequence[str], may_empty: bool = False) -> None:
+    """Replace ``months`` of a table; with ``may_empty`` some of them may have no row left.
+
+    Once tables were repaired, rows that would break one again are set aside instead.
+    """
+    if not wh.exists("set_aside"):
+        return wh.replace_months(name, rows, months if may_empty else ())
+    habits, batch = wh.read("habits"), f"{_stored_as(wh, name)}-loads"
+    aside = wh.stage(RP.breaking_rows(name, rows, habits), "set-aside")
+    before = wh.read("set_aside").where(F.col("batch") == batch).drop("batch")
+    wh.replace_partition("set_aside", batch, before.unionByName(aside).distinct())
+    wh.replace_months(name, RP.sound_rows(name, rows, habits), months)
+
+
+def _stored_as(wh: Warehouse, name: str) -> str:
+    """Name of the table's folder, which changes when the whole table is replaced."""
+    return wh.path(name).rsplit("/", 1)[-1]
+
+
+def repair_tables(wh: Warehouse) -> DataFrame:
+    """Set aside the rows that break a key or reference of the facts and marts; returns how many, for each key and reason.
+
+    They stay in table ``set_aside``. A table is replaced only after its rows were set aside there, under the name of the
+    version that held them, so a repair that stopped can run again. From then on loads set such rows aside too.
+    """
+    habits, batches = wh.read("habits"), []
+    for name in CK.REFERENCING:
+        batches.append(_stored_as(wh, name))
+        rows = wh.read(name)
+        wh.replace_partition("set_aside", batches[-1], RP.breaking_rows(name, rows, habits))
+        if not wh.read("set_aside").where(F.col("batch") == batches[-1]).isEmpty():
+            wh.overwrite(name, RP.sound_rows(name, rows, habits))
+    return RP.summary(wh.read("set_aside").where(F.col("batch").isin(batches)))
+
+
+def _landed_facts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status") == "candidate").select(
+        "user_id", F.col("local_date").alias("date"), "habit_id", "value", "update_id", F.col("received_at").alias("valid_from"))
+
+
+def record_history(wh: Warehouse, rules: Rules = DEFAULT_RULES_CONFIG) -> DataFrame:
+    """Write every value that each fact has had, from all of RAW. From then on loads extend the table."""
+    wh.overwrite("fact_history", FA.fact_periods(_landed_facts(IN.interpret_raw(wh.read("raw_events"), wh.read("habits"), rules))))
+    return wh.read("fact_history")
+
+
+def extend_history(wh: Warehouse, rows: DataFrame) -> None:
+    """Add the candidate facts of one load to ``fact_history``, if that is kept. Adding them again changes nothing."""
+    if not wh.exists("fact_history"):
+        return
+    new = _landed_facts(rows)
+    if months := _months_of(new):
+        old = wh.read_months("fact_history", months).drop("valid_to")
+        wh.replace_months("fact_history", FA.fact_periods(old.unionByName(new)))
+
+
+def apply_edits(wh: Warehouse, pages: DataFrame, cursor: int | None, run_id: str, as_of: Instant,
+                rules: Rules = DEFAULT_RULES_CONFIG) -> DataFrame:
+    """Land the feed, then correct the stored facts of edited messages; returns the facts that edits change.
+
+    Only the days of edited messages are read again. A fact whose message no longer gives one is withdrawn, and an earlier
+    message of that day may count again. Applying the same edits again changes nothing.
+    """
+    land_feed(wh, pages, cursor, run_id, as_of)
+    raw, habits = wh.read("raw_events"), wh.read("habits")
+    polled = FD.unnest_updates(FD.parse_pages(FD.distinct_pages(pages)))
+    edits = wh.stage(ED.latest_edits(polled.select("payload").unionByName(raw.select("payload"))), "edits")
+    texts = ED.dated_texts(IN.message_fields(raw), rules)
+    days = wh.stage(ED.edited_days(texts, edits), "edited-days")
+    read = wh.stage(ED.read_both_ways(texts, days, edits, habits, rules), "edited-facts")
+    new = FA.latest_facts(read.where("edited"))
+    changed = FA.changed_facts(FA.latest_facts(read.where("not edited")), new)
+    if months := _months_of(changed):
+        stored = FA.current_facts(wh.read_months("habits_logs", months))
+        kept = stored.join(changed, FA.FACT_KEY, "left_anti")
+        corrected = kept.unionByName(new.join(changed, FA.FACT_KEY, "left_semi").select(*kept.columns))
+        store_months(wh, "habits_logs", corrected, months, may_empty=True)
+    return changed
+
+
 def upsert_fact_months(wh: Warehouse, new: DataFrame) -> DataFrame:
     """Merge reduced facts into habits_logs, rewriting only the months they touch; returns the merged rows."""
     months = _months_of(new)
@@ -100,7 +182,7 @@ def upsert_fact_months(wh: Warehouse, new: DataFrame) -> DataFrame:
         return new.limit(0)
     old = FA.current_facts(wh.read_months("habits_logs", months))
     merged = FA.merge_facts(old, new)
-    wh.replace_months("habits_logs", merged)
+    store_months(wh, "habits_logs", merged, months)
     return wh.read_months("habits_logs", months)
 
 
@@ -110,6 +192,7 @@ def load_run_facts(wh: Warehouse, run_id: str | None = None, rules: Rules = DEFA
     rows = wh.stage(IN.outcome_rows(IN.interpret_raw(wh.read_run(run_id), wh.read("habits"), rules)), "run-rows")
     new = wh.stage(FA.latest_facts(IN.candidate_facts(rows)), "run-facts")
     wh.replace_run_rejects(f"{run_id}#facts", IN.payload_quarantine(rows))
+    extend_history(wh, rows)
     merged = upsert_fact_months(wh, new)
     return FA.merged_keys_only(FA.current_facts(merged), new)
 
@@ -128,7 +211,7 @@ def refresh_progress(wh: Warehouse, months: Sequence[str], as_of: Instant) -> Da
     totals = MA.month_to_date(FA.current_facts(wh.read_months("habits_logs", months)), months)
     stored = wh.read_months("monthly_progress", months)
     merged = MA.upsert_progress(stored, totals, TM.instant_literal(as_of))
-    wh.replace_months("monthly_progress", merged)
+    store_months(wh, "monthly_progress", merged, months)
     return wh.read_months("monthly_progress", months)
 
 
@@ -152,7 +235,7 @@ def close_months(wh: Warehouse, months: Sequence[str], as_of: Instant, scoring:
         "reason", F.concat(F.lit("close#"), "month_date").alias("run_id"),
     )
     wh.replace_rejects([f"close#{m}" for m in months], rejects)
-    wh.replace_months("monthly_report", merged)
+    store_months(wh, "monthly_report", merged, months)
     return wh.read_months("monthly_report", months)
 
 

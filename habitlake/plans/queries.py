@@ -23,6 +23,7 @@ from habitlake.operators import conform as CF
 from habitlake.operators import facts as FA
 from habitlake.operators import interpret as IN
 from habitlake.operators import ingest as IG
+from habitlake.operators import insights as IS
 from habitlake.operators import marts as MA
 from habitlake.operators import render as RE
 from habitlake.plans import erasure as ER
@@ -403,6 +404,17 @@ def forget_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return forget_users_for(spark, data_dir, DEFAULT_FORGOTTEN)
 
 
+def apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts corrected after users edited their messages: the value without and with the edits."""
+    wh = scratch_warehouse(spark, data_dir, "apply-edits", ["raw_events", "habits", "habits_logs"])
+    return JB.apply_edits(wh, _tables(spark, data_dir).feed_pages, None, DEFAULT_RUN_ID, DEFAULT_LAND_AS_OF)
+
+
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each daily fact has had, and when it held."""
+    return JB.record_history(scratch_warehouse(spark, data_dir, "fact-history", ["raw_events", "habits"]))
+
+
 def load_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert of the latest run's facts; returns the stored rows of the keys it produced."""
     wh = scratch_warehouse(spark, data_dir, "load-run-facts", ["raw_events", "habits", "habits_logs"])
@@ -500,6 +512,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return JB.write_violations(scratch_warehouse(spark, data_dir, "violations", CHECKED_TABLES))
 
 
+def repair_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and marts repaired; returns how many rows were set aside, for each key and reason."""
+    return JB.repair_tables(scratch_warehouse(spark, data_dir, "repair", ["habits", *CK.REFERENCING]))
+
+
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five tables read with the types of their files and written in their declared ones.
 
@@ -703,6 +720,27 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.retention_cohorts(FA.current_facts(_tables(spark, data_dir).habits_logs))
 
 
+def sleep_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often users keep their other habits on days after enough sleep."""
+    t = _tables(spark, data_dir)
+    return IS.sleep_effect(FA.current_facts(t.habits_logs), t.habits)
+
+
+def group_standings_for(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return IS.group_standings(t.raw_events, t.habits, month)
+
+
+def group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the members of each group chat did in the default month."""
+    return group_standings_for(spark, data_dir)
+
+
+def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of unmatched messages that are one slip or less away from a keyword, to be tried with ``preview_rules``."""
+    return IS.suggest_rules(interpreted(spark, data_dir))
+
+
 def reminder_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reminders of 28 February 2026 for habits that users logged in the week before but not on that day."""
     return JB.reminder_outbox(scratch_warehouse(spark, data_dir, "reminders", ["habits", "habits_logs"]), dt.date(2026, 2, 28))

@@ -32,13 +32,14 @@ from habitlake.functions import time as TM
 from habitlake.sources.tables import COLUMNS, SCHEMAS, read_table
 
 FILES_PER_MONTH = 16
-MONTH_PARTITIONED = ("habits_logs", "monthly_progress", "monthly_report", "outbox")
+MONTH_PARTITIONED = ("habits_logs", "monthly_progress", "monthly_report", "outbox", "fact_history")
+DATED = ("habits_logs", "fact_history")  # their month follows from ``date``
 KEY_BUCKETS = 64
 
 #: Partition columns: those that a table doesn't declare are derived from its rows.
 PARTITIONS = {**dict.fromkeys(MONTH_PARTITIONED, "month_date"), "raw_events": "received_day", "landed_keys": "bucket",
-              "rejects": "run_id", "replies": "run_id", "reminders": "day"}
-DERIVED = {"habits_logs": "month_date string", "raw_events": "received_day date", "landed_keys": "bucket int"}
+              "rejects": "run_id", "replies": "run_id", "reminders": "day", "set_aside": "batch"}
+DERIVED = {**dict.fromkeys(DATED, "month_date string"), "raw_events": "received_day date", "landed_keys": "bucket int"}
 
 EXTRA_SCHEMAS = {
     "outbox": "user_id bigint, month_date string, sender string, recipient string, subject string, html string",
@@ -47,6 +48,8 @@ EXTRA_SCHEMAS = {
     "replies": "user_id bigint, message_id string, outcome string, reason string, habit_id int, date date, "
                "value decimal(5,2), reply string, run_id string",
     "reminders": "user_id bigint, habit_ids array<int>, last_date date, message string, day date",
+    "fact_history": "user_id bigint, date date, habit_id int, valid_from timestamp, valid_to timestamp, value decimal(5,2), update_id bigint",
+    "set_aside": "table_name string, user_id bigint, period string, habit_id int, reason string, row string, copies bigint, batch string",
     "violations": "table_name string, check_name string, count bigint",
     "landed_keys": "user_id bigint, message_id string, run_id string, received_at timestamp, landed bigint",
     "landings": "attempt string, run_id string, received_day date, keyed boolean",
@@ -58,7 +61,7 @@ EXTRA_SCHEMAS = {
 #: Steps whose rows are staged, besides the tables themselves. Each step overwrites what its last run staged.
 STEPS = ("pages", "updates", "landed", "run-rows", "run-facts", "replay-rows", "replay", "scores", "missing-keys",
          "missing-keys-new", "stream-pages", "stream-updates", "stream-landed", "stream-rows", "stream-facts", "export-lines", "export-new",
-         "export-outcomes")
+         "export-outcomes", "edits", "edited-days", "edited-facts", "set-aside")
 
 
 def _ddl(name: str) -> str:
@@ -73,7 +76,7 @@ def _columns(name: str) -> list[str]:
 
 
 def _month(name: str) -> Column:
-    return TM.month_key(F.col("date")) if name == "habits_logs" else F.col("month_date")
+    return TM.month_key(F.col("date")) if name in DATED else F.col("month_date")
 
 
 def key_bucket() -> Column:
@@ -222,7 +225,7 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(location)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
-        derived = {"habits_logs": TM.month_key(F.col("date")), "raw_events": F.to_date("received_at"), "landed_keys": key_bucket()}
+        derived = {**dict.fromkeys(DATED, TM.month_key(F.col("date"))), "raw_events": F.to_date("received_at"), "landed_keys": key_bucket()}
         own = [derived[name].alias(PARTITIONS[name])] if name in derived else []
         return df.select(*_columns(name), *own)
 
@@ -234,7 +237,7 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         rows = self._with_partition(name, df)
-        if name in DERIVED and name != "habits_logs":
+        if name in DERIVED and name not in DATED:
             rows = rows.hint("rebalance", PARTITIONS[name])  # a few files of even size for each partition
         self._write(name, rows, "append", self.path(name))
 
