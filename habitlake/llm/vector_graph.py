@@ -28,6 +28,8 @@ FAR = 8
 DETOUR = 1.2
 SLACK = 0.12
 BLOCK = 512
+#: Numbers held at once when vectors are compared with centres. More centres than that are taken in several passes.
+HELD = 4_000_000
 #: So many vectors' links are audited to set the number of regions for each vector.
 AUDITED = 2_000
 
@@ -135,16 +137,68 @@ def hang_together(root: np.ndarray, pairs: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def unit_rows(rows: list | pa.ListArray) -> np.ndarray:
+    exact = np.array(rows.flatten() if isinstance(rows, pa.ListArray) else rows, float).reshape(len(rows), -1)
+    exact /= np.abs(exact).max(1, keepdims=True)
+    return exact / np.linalg.norm(exact, axis=1, keepdims=True)
+
+
+def rows_by_kind(batch: pa.RecordBatch) -> dict[tuple, np.ndarray]:
+    """Row numbers of a batch for each (label, width)."""
+    kinds: dict[tuple, list] = {}
+    for i, key in enumerate(zip(batch.column("label").to_pylist(), batch.column("width").to_pylist(), strict=True)):
+        kinds.setdefault(key, []).append(i)
+    return {key: np.array(rows) for key, rows in kinds.items()}
+
+
+def nearest_regions(placed: DataFrame, centres: DataFrame, needs: DataFrame, held: int = HELD) -> DataFrame:
+    """(label, width, first, n, v, regions): each vector with the ``need`` regions of its label whose centres are nearest.
+
+    Vectors stay where they are. The centres go to them as matrices, in as many passes as keep each within ``held`` numbers.
+    """
+    size = centres.agg(F.sum("width")).first()[0]
+    passes = -(-size // held)
+    needs = needs.join(centres.select("label", "width").distinct(), ["label", "width"])
+    wide = {(r.label, r.width): r.need for r in needs.collect()}  # one row for each label that has several regions
+    out = "label string, width int, first long, n long, v array<double>, near array<struct<d: double, region: long>>"
+
+    def compared(part: int) -> DataFrame:
+        middles: dict[tuple, list] = {}
+        for r in centres.where(F.pmod(F.xxhash64("label", "region"), F.lit(passes)) == part).collect():
+            middles.setdefault((r.label, r.width), []).append((r.region, r.c))
+        known = {key: (np.array([x[0] for x in rows]), unit_rows([x[1] for x in rows])) for key, rows in middles.items()}
+
+        def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, rows in rows_by_kind(batch).items():
+                    if key not in known:
+                        continue
+                    region, middle = known[key]
+                    step, most = max(1, held // len(region)), min(wide[key], len(region))
+                    for k in range(0, len(rows), step):
+                        some = batch.take(pa.array(rows[k:k + step]))
+                        far = -(unit_rows(some.column("v")) @ middle.T)
+                        best = np.argpartition(far, most - 1, 1)[:, :most]
+                        pairs = pa.StructArray.from_arrays([pa.array(np.take_along_axis(far, best, 1).ravel()), pa.array(region[best].ravel())], ["d", "region"])
+                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * most), pairs)
+                        yield pa.RecordBatch.from_arrays([*some.columns, lists], [*some.schema.names, "near"])
+
+        return placed.select("label", "width", F.col("first").cast("long").alias("first"), "n", "v").mapInArrow(near, out)
+
+    found = compared(0)
+    for part in range(1, passes):
+        found = found.unionByName(compared(part))
+    if passes > 1:
+        found = found.groupBy("label", "width", "first", "n").agg(F.first("v").alias("v"), F.flatten(F.collect_list("near")).alias("near"))
+    return found.join(F.broadcast(needs), ["label", "width"]).select(
+        "label", "width", "first", "n", "v", F.slice(F.array_sort("near"), F.lit(1), F.col("need"))["region"].alias("regions"))
+
+
 def regions_needed(placed: DataFrame, centres: DataFrame, least: float) -> DataFrame:
     """(label, width, need): in how many of its nearest regions each vector must lie so that no audited link is lost.
 
     Audited are all links of ``AUDITED`` vectors, drawn from all regions of all labels that have several.
     """
-    def unit_rows(rows: list) -> np.ndarray:
-        exact = np.array(rows, float)
-        exact /= np.abs(exact).max(1, keepdims=True)
-        return exact / np.linalg.norm(exact, axis=1, keepdims=True)
-
     def ranks(unit: np.ndarray, middle: np.ndarray) -> np.ndarray:
         return np.argsort(np.argsort(-(unit @ middle.T), 1, kind="stable"), 1).astype(np.int32)
 
@@ -155,18 +209,22 @@ def regions_needed(placed: DataFrame, centres: DataFrame, least: float) -> DataF
     for r in centres.orderBy("region").collect():
         if (r.label, r.width) in asked:
             middles.setdefault((r.label, r.width), []).append(r.c)
-    known = {key: (unit_rows(rows), unit_rows(middles[key])) for key, rows in asked.items()}
+    known = {}
+    for key, rows in asked.items():
+        query, middle = unit_rows(rows), unit_rows(middles[key])
+        known[key] = query, middle, ranks(query, middle)
 
     def audited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         need = dict.fromkeys(known, 1)
         for batch in batches:
-            groups: dict[tuple, list] = {}
-            for label, width, v in zip(*(batch.column(c).to_pylist() for c in ("label", "width", "v")), strict=True):
-                groups.setdefault((label, width), []).append(v)
-            for key in groups.keys() & known.keys():
-                query, middle = known[key]
-                unit = unit_rows(groups[key])
-                close, own, others = unit @ query.T >= least, ranks(query, middle), ranks(unit, middle)
+            for key, rows in rows_by_kind(batch).items():
+                if key not in known:
+                    continue
+                query, middle, own = known[key]
+                unit = unit_rows(batch.column("v").take(pa.array(rows)))
+                close = unit @ query.T >= least
+                linked = np.flatnonzero(close.any(1))  # only these need comparing with the centres
+                others, close = ranks(unit[linked], middle), close[linked]
                 for k in np.flatnonzero(close.any(0)):
                     need[key] = max(need[key], 1 + int(np.maximum(others[close[:, k]], own[k]).min(1).max()))
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in need], pa.string()), pa.array([k[1] for k in need], pa.int32()),
@@ -176,6 +234,17 @@ def regions_needed(placed: DataFrame, centres: DataFrame, least: float) -> DataF
         "label", "width").agg(F.max("need").alias("need"))
 
 
+def regions_before(regions: pa.ListArray, region: int) -> np.ndarray:
+    """One row of bits for each list: which of the regions smaller than ``region`` it holds."""
+    values = regions.flatten().to_numpy()
+    row = np.repeat(np.arange(len(regions)), np.diff(regions.offsets.to_numpy()))
+    before = values < region
+    names, code = np.unique(values[before], return_inverse=True)
+    bits = np.zeros((len(regions), len(names)), bool)
+    bits[row[before], code] = True
+    return np.packbits(bits, axis=1)
+
+
 def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label") -> DataFrame:
     """(id, n_links, component_id, kept) for each row of ``vectors``.
@@ -202,13 +271,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     if not centres.isEmpty():
         audit = stage(regions_needed(placed.filter("k > 1"), centres, least), "vector-audit")
         needs = needs.drop("need").join(audit, ["label", "width"], "left").withColumn("need", F.greatest(F.lit(OVERLAP), "need"))
-    dot = F.aggregate(F.zip_with("v", "c", lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
-    norm = F.sqrt(F.aggregate("c", F.lit(0.0), lambda t, x: t + x * x))
-    dealt = placed.filter("k > 1").join(centres, ["label", "width"]).join(F.broadcast(needs), ["label", "width"]).groupBy(
-        "label", "width", "first", "n", "need").agg(
-        F.first("v").alias("v"), F.array_sort(F.collect_list(F.struct((-dot / norm).alias("d"), "region")))["region"].alias("regions")).withColumn(
-        "regions", F.slice("regions", F.lit(1), F.col("need"))).drop("need")
-    regions = placed.filter("k = 1").select("label", "width", "first", "n", "v", F.array(F.lit(0).cast("long")).alias("regions")).unionByName(dealt)
+    regions = placed.filter("k = 1").select("label", "width", "first", "n", "v", F.array(F.lit(0).cast("long")).alias("regions"))
+    if not centres.isEmpty():
+        regions = regions.unionByName(nearest_regions(placed.filter("k > 1"), centres, needs))
     kind = every.schema["id"].dataType.simpleString()
 
     def searched(key: tuple, rows: pa.Table) -> pa.Table:
@@ -217,7 +282,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
         exact = np.array(rows["v"].combine_chunks().flatten().to_numpy()).reshape(len(rows), -1)
         unit = exact / np.abs(exact).max(1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        region, homes = key[2].as_py(), [set(x) for x in rows["regions"].to_pylist()]
+        earlier = regions_before(rows["regions"].combine_chunks(), key[2].as_py())
         graph, medoids = joined_graph(unit)
         links, reached = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for k in range(0, len(rows), BLOCK):
@@ -226,8 +291,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
             pairs = np.concatenate([pairs, pairs[:, ::-1]])
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
             hang_together(reached, pairs)
-            if len(homes[0]) > 1:  # two vectors that share regions count in the first of them
-                pairs = pairs[[min(homes[a] & homes[b]) == region for a, b in pairs.tolist()]]
+            if earlier.size:  # two vectors that share regions count in the first of them
+                pairs = np.concatenate([some[~(earlier[some[:, 0]] & earlier[some[:, 1]]).any(1)]
+                                        for some in np.array_split(pairs, -(-len(pairs) * earlier.shape[1] // HELD) or 1)])
             own = np.unique(pairs[(pairs[:, 0] >= k) & (pairs[:, 0] < k + BLOCK)], axis=0)
             np.add.at(links, own[:, 0], many[own[:, 1]])
         return pa.table({"a": ids, "b": ids[reached], "n_links": links}).cast(schema)

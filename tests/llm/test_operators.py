@@ -210,6 +210,22 @@ def test_pieces_are_those_of_the_library(spark):
         assert rows[i].ids == ids and rows[i].decoded == library.decode(ids)
 
 
+def test_vectors_lie_in_their_nearest_regions_however_many_passes(spark):
+    draw = np.random.default_rng(5)
+    vectors, middles = draw.normal(size=(50, 8)), draw.normal(size=(12, 8))
+    kinds = ["a", "b"]
+    placed = spark.createDataFrame([(kinds[i % 2], 8, i, 1, v.tolist()) for i, v in enumerate(vectors)],
+                                   "label string, width int, first long, n long, v array<double>")
+    centres = spark.createDataFrame([(kinds[i % 2], 8, i, v.tolist()) for i, v in enumerate(middles)],
+                                    "label string, width int, region long, c array<double>")
+    needs = spark.createDataFrame([("a", 8, 3), ("b", 8, 2), ("c", 8, 3)], "label string, width int, need int")
+    cosine = vectors @ (middles / np.linalg.norm(middles, axis=1, keepdims=True)).T
+    true = {i: sorted(range(i % 2, 12, 2), key=lambda k: -cosine[i, k])[:3 - i % 2] for i in range(50)}
+    for held in (1000, 30):
+        got = vector_graph.nearest_regions(placed, centres, needs, held).collect()
+        assert {r["first"]: r.regions for r in got} == true and len(got) == 50
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "REGION", 60)  # several regions for a label
     draw = np.random.default_rng(3)
