@@ -3,7 +3,8 @@
 One logistic unit for each licence family reads a paragraph's words and word pairs. The units are trained here, on the
 families' usual notices with words lost or added, against sentences that only sound like one. A paragraph that sounds
 like a licence but fits no family well enough is ``unknown``; that limit is calibrated on families left out of training.
-Notices may be wrapped: lines are read alone and joined with those that follow, and the best fit of them counts. The family's own templates then confirm or doubt the prediction. Scoring uses built-in column functions only.
+Notices may be wrapped, or stand amid other text: lines are read alone, joined with those that follow, and in parts around
+each word that notices use. The best fit of them counts, and a line may hold several notices. The family's own templates then confirm or doubt the prediction. Scoring uses built-in column functions only.
 """
 
 from __future__ import annotations
@@ -79,7 +80,9 @@ OTHERS = ["He lost his driving license last year", "The right to vote is reserve
           "A software version of the game was released in spring", "The general public may visit the work free of charge",
           "Terms of trade got worse", "She has a licence to teach in all public schools", "All seats are reserved tonight"]
 #: Words of which every notice has at least one; other paragraphs aren't scored.
-CUES = r"(?i)licen[cs]|rights|copyright|permission|redistribut|cc0|\bcc[ -]by\b|creative commons|public domain"
+CUES = r"licen[cs]|rights|copyright|permission|redistribut|cc0|gpl|\bcc by\b|creative commons|public domain"
+#: Single words that are such a cue or end one.
+CUE_WORD = r"licen[cs]|rights|copyright|permission|redistribut|cc0|gpl|^(?:by|commons|domain)$"
 GRAM_SPLIT = r"[^a-z0-9]+"
 EPOCHS = 25
 CONFIRMED_FROM = 0.6
@@ -89,6 +92,10 @@ FOLDS = 4
 VERSION = r"(?:\b|v)([1-9])(?: (\d))?\b(?! clause)"
 #: No template has more words.
 LONGEST = 20
+#: Parts of a line are so many words long; the shortest that holds a notice fits it best.
+PARTS = (5, 10, LONGEST)
+#: The rest of a version that a part of a line breaks off.
+REST_OF_VERSION = r"^(?:(?:version|v|v?\d+)\b ?)+"
 
 
 def _grams(text: str) -> list[str]:
@@ -151,14 +158,29 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), GRAM_SPLIT), "")
 
 
+def _parts(line: Column) -> Column:
+    """Every part of a line that is as long as ``PARTS`` says and holds a cue word, as structs like those of ``_windows``."""
+    size, whole = F.size(line), lambda n: F.lit(n).cast("int")
+    hits = F.filter(F.transform(line, lambda w, i: F.when(w.rlike(CUE_WORD), i)), lambda i: i.isNotNull())
+    parts = []
+    for n in PARTS:
+        starts = F.array_distinct(F.flatten(F.transform(F.when(size > n, hits).otherwise(F.array().cast("array<int>")), lambda i: F.sequence(
+            F.greatest(whole(0), i - whole(n - 1)), F.least(i, size - whole(n))))))
+        parts.append(F.transform(starts, lambda i, n=n: F.struct(
+            whole(0).alias("more"), i.alias("first"), (i + whole(n - 1)).alias("final"), F.lit(True).alias("part"), F.slice(line, i + 1, n).alias("words"),
+            F.regexp_extract(F.array_join(F.slice(line, i + 1 + n, 3), " "), REST_OF_VERSION, 0).alias("rest"))))
+    return F.concat(*parts)
+
+
 def _windows(docs: DataFrame) -> DataFrame:
-    """(id, copy, paragraph, last, words) for each line of ``docs`` (id, text) and each run of lines with a cue word.
+    """(id, copy, begin, end, part, words, rest) for each line of ``docs`` (id, text), run of lines and part of a line with a cue word.
 
     A run ends at a line without words, and is long enough for any template that begins in its first line and ends in its
-    last. ``copy`` tells different texts with one id apart.
+    last. ``begin`` and ``end`` are its first and last word, as line and place in that line. ``rest`` is what follows of a
+    version. ``copy`` tells different texts with one id apart.
     """
     words = F.transform(F.split("text", "\n"), _words)
-    held = docs.filter(F.regexp_replace("text", r"\s+", " ").rlike(CUES)).select("id", F.xxhash64("text").alias("copy"), words.alias("lines"))
+    held = docs.filter(F.regexp_replace(F.lower("text"), GRAM_SPLIT, " ").rlike(CUES)).select("id", F.xxhash64("text").alias("copy"), words.alias("lines"))
     short = held.withColumn("short", F.transform("lines", lambda x: F.slice(x, 1, LONGEST)))
     each = short.select("id", "copy", F.explode(F.transform("lines", lambda x, i: F.struct(
         i.alias("paragraph"), x.alias("line"), F.slice("short", i + 2, LONGEST).alias("next")))).alias("at")).select("id", "copy", "at.*")
@@ -166,20 +188,26 @@ def _windows(docs: DataFrame) -> DataFrame:
     reach = F.aggregate("next", F.struct(whole(0).alias("lines"), whole(0).alias("words"), F.lit(True).alias("open")), lambda t, x: F.struct(
         (t["lines"] + (t["open"] & (F.size(x) > 0) & (t["words"] < LONGEST)).cast("int")).alias("lines"),
         (t["words"] + F.size(x)).alias("words"), (t["open"] & (F.size(x) > 0)).alias("open")))["lines"]
-    tail = F.slice("line", F.greatest(F.lit(1), F.size("line") - LONGEST + 1), LONGEST)
-    runs = F.transform(F.sequence(whole(0), reach), lambda k: F.struct((F.col("paragraph") + k).alias("last"), F.when(
-        k == 0, F.col("line")).otherwise(F.concat(tail, F.flatten(F.slice("next", F.lit(1), k)))).alias("words")))
-    return each.filter(F.size("line") > 0).select("id", "copy", "paragraph", F.explode(runs).alias("run")).select(
-        "id", "copy", "paragraph", "run.*").filter(F.array_join("words", " ").rlike(CUES))
+    before = F.greatest(whole(0), F.size("line") - whole(LONGEST))
+    tail = F.slice("line", before + 1, LONGEST)
+    runs = F.transform(F.sequence(whole(0), reach), lambda k: F.struct(
+        k.alias("more"), F.when(k == 0, whole(0)).otherwise(before).alias("first"),
+        (F.when(k == 0, F.size("line")).otherwise(F.size(F.get("next", k - 1))) - whole(1)).alias("final"), F.lit(False).alias("part"),
+        F.when(k == 0, F.col("line")).otherwise(F.concat(tail, F.flatten(F.slice("next", F.lit(1), k)))).alias("words"), F.lit("").alias("rest")))
+    return each.filter(F.size("line") > 0).select("id", "copy", "paragraph", F.explode(F.concat(runs, _parts(F.col("line")))).alias("run")).select(
+        "id", "copy", F.struct(F.col("paragraph").alias("line"), F.col("run.first").alias("word")).alias("begin"),
+        F.struct((F.col("paragraph") + F.col("run.more")).alias("line"), F.col("run.final").alias("word")).alias("end"),
+        "run.part", "run.words", "run.rest").filter(F.array_join("words", " ").rlike(CUES))
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per line, or run of lines, that reads like a licence notice.
+    """One row per line, run of lines or part of a line that reads like a licence notice.
 
     Columns: the id, ``paragraph`` (its first line, from 0), ``family`` (or ``unknown``), ``version`` (empty if none is
     named), ``probability``, ``likeness`` (the
     share of the family's nearest template that the paragraph has) and ``confirmed``. A null or empty text has none.
-    Rows that repeat an id and a text give one row for each notice. Ties go to the first family by name.
+    Rows that repeat an id and a text give one row for each notice. Ties go to the first family by name. A part of a line
+    counts only if it is confirmed.
     """
     spark = docs.sparkSession
     units, limit = trained()
@@ -188,8 +216,8 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ", ".join(["gram string", *(f"`{f}` double" for f in units)])))
     templates = F.create_map(*[x for f, ts in NOTICES.items() for x in (F.lit(f), F.array(*[
         F.array(*map(F.lit, _grams(t))) for t in ts]))])
-    place = ["id", "copy", "paragraph", "last", "version"]
-    line = F.array_join("words", " ")
+    place = ["id", "copy", "begin", "end", "part", "version"]
+    line = F.concat_ws(" ", F.array_join("words", " "), "rest")
     version = F.concat_ws(".", *(F.nullif(F.regexp_extract(line, VERSION, k), F.lit("")) for k in (1, 2)))
     grams = _windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).withColumn("version", version).select(
         *place, F.array_distinct(F.concat("words", F.zip_with(
@@ -200,16 +228,18 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   (-1 / (1 + F.exp(-F.col(f"`{f}`") - u.get("", 0.0)))).alias("p"), F.lit(f).alias("family")) for f, u in units.items()))).alias("best")))
     common = lambda t: F.size(F.array_intersect(t, F.col("grams")))
     of = templates[F.col("best.family")]
-    fits = scored.filter(F.col("best.p") <= -0.2).select("id", "copy", F.struct(
+    confirmed = (F.col("run.probability") >= limit) & (F.col("run.likeness") >= CONFIRMED_FROM)
+    fits = scored.filter(F.col("best.p") <= -0.2).select("id", "copy", "part", F.struct(
         (-F.array_max(F.transform(of, lambda t: 2 * common(t) / (F.size(t) + F.size("grams"))))).alias("fit"),
-        (F.col("last") - F.col("paragraph")).alias("more"), "paragraph", "last", "version", F.col("best.family").alias("family"),
-        (-F.col("best.p")).alias("probability"), F.array_max(F.transform(of, lambda t: common(t) / F.size(t))).alias("likeness")).alias("run"))
+        (F.col("end.line") - F.col("begin.line")).alias("more"), "begin", "end", "version", F.col("best.family").alias("family"),
+        (-F.col("best.p")).alias("probability"), F.array_max(F.transform(of, lambda t: common(t) / F.size(t))).alias("likeness")).alias("run")).filter(
+            ~F.col("part") | confirmed)
     # of runs that overlap, the one that fits its template best stays
     runs = fits.groupBy("id", "copy").agg(F.array_sort(F.collect_list("run")).alias("runs")).select("id", F.explode(F.aggregate(
-        "runs", F.slice("runs", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda y: (y["paragraph"] <= x["last"]) & (
-            x["paragraph"] <= y["last"])), kept).otherwise(F.concat(kept, F.array(x))))).alias("run")).select("id", "run.*")
+        "runs", F.slice("runs", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda y: (y["begin"] <= x["end"]) & (
+            x["begin"] <= y["end"])), kept).otherwise(F.concat(kept, F.array(x))))).alias("run")).select("id", "run.*")
     known = F.col("probability") >= limit
-    return runs.select(F.col("id").alias(id_col), "paragraph", F.when(known, F.col("family")).otherwise("unknown").alias("family"), "version",
+    return runs.select(F.col("id").alias(id_col), F.col("begin.line").alias("paragraph"), F.when(known, F.col("family")).otherwise("unknown").alias("family"), "version",
                        "probability", "likeness", (known & (F.col("likeness") >= CONFIRMED_FROM)).alias("confirmed"))
 
 

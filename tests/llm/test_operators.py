@@ -346,6 +346,15 @@ def test_wrapped_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(0, 2, "cc-by-nc"), (1, 0, "mit"), (1, 1, "cc-by-sa")]
 
 
+def test_licence_notices_anywhere_in_a_line(spark):
+    texts = [f"{prose(300)} Released under the MIT License. {prose(300)} Licensed under CC BY-SA 4.0. {prose(30)}",
+             "The code is released under the MIT License, the texts are licensed under CC BY-SA 4.0",
+             "Released under the GNU GPL v3", "# dedicated to the public\n# domain under CC0 by waiving all rights to the work worldwide"]
+    rows = licence_scan.licence_notices(documents(spark, texts)).filter("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.version) for r in rows) == [
+        (0, 0, "cc-by-sa", "4.0"), (0, 0, "mit", ""), (1, 0, "cc-by-sa", "4.0"), (1, 0, "mit", ""), (2, 0, "gpl", "3"), (3, 0, "cc0", "")]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert sketch_dedup.near_duplicates(docs).count() == 0
