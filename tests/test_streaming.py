@@ -112,15 +112,28 @@ def test_facts_are_streamed_from_a_table_that_is_one_file(spark, small):
     assert sorted(Q.stream_facts(spark, small).collect()) == sorted(FA.merge_facts(stored, replayed).collect())
 
 
-def test_a_long_backlog_rewrites_the_stored_months_once(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def backlog(spark, tmp_path, monkeypatch):
+    """Tables whose RAW has a file for each of 20 messages, and the names of the tables whose months get replaced."""
     use_utc(spark)
     raw = [raw_row(f"r{i}", update(i, i, f"2026-03-{i:02} 15:00:00", "gym ✅"), "run", dt.datetime(2026, 3, 30, tzinfo=UTC))
            for i in range(1, 21)]
-    given = write_tables(spark, str(tmp_path / "given"), {"raw_events": [], "habits": HABITS, "habits_logs": [
+    given = write_tables(spark, str(tmp_path / "given"), {"raw_events": [], "habits": HABITS, "monthly_progress": [], "habits_logs": [
         (dt.date(2026, 3, 1), Decimal("0.00"), 1, 1, None)]})
     frame(spark, "raw_events", raw).repartition(20, "raw_event_id").write.mode("append").option("maxRecordsPerFile", 1).parquet(
         f"{given}/raw_events.parquet")
     writes, replace = [], Warehouse.replace_months
     monkeypatch.setattr(Warehouse, "replace_months", lambda wh, name, *rest: (writes.append(name), replace(wh, name, *rest))[1])
+    return given, writes
+
+
+def test_a_long_backlog_rewrites_the_stored_months_once(spark, backlog):
+    given, writes = backlog
     assert sorted((r.date.day, r.value) for r in Q.stream_facts(spark, given).collect()) == [(i, 1) for i in range(1, 21)]
     assert writes == ["habits_logs"]
+
+
+def test_progress_follows_one_merge_of_a_long_backlog(spark, backlog):
+    given, writes = backlog
+    assert [(r.user_id, r.habit_id, r.mtd_value) for r in Q.stream_progress(spark, given).collect()] == [(1, 1, 20)]
+    assert writes == ["habits_logs", "monthly_progress"]
