@@ -1,16 +1,21 @@
 """Daily load retries, restarts at every write, idempotence and replay equivalences on the smallest tables."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from habitlake.operators import facts as FA
+from habitlake.operators import ingest as IG
 from habitlake.operators import interpret as IN
 from habitlake.plans import jobs as JB
 from habitlake.plans import queries as Q
 from habitlake.plans.store import Warehouse
+from habitlake.session import use_utc
+from habitlake.sources import feed as FD
 from habitlake.sources.tables import Tables
+from tests.builders import frame, page, update
 
 RUN = "scheduled__2026-04-14T02:00:00+00:00"
 AS_OF = "2026-04-15T02:00:00Z"
@@ -117,3 +122,18 @@ def test_query_functions_return_declared_columns(spark, data_root):
     assert Q.daily_facts(spark, d).columns == ["date", "value", "habit_id", "user_id", "update_id"]
     assert Q.monthly_compliance(spark, d).columns == [
         "user_id", "month_date", "habit_id", "final_value", "target_value", "compliance_ratio"]
+
+
+def test_landing_finds_new_messages_without_moving_payloads(spark, tmp_path):
+    use_utc(spark)
+    sent = lambda i, message, text: update(i, message, "2026-01-06 09:00:00", text)  # made up for the test
+    at = lambda h: dt.datetime(2026, 1, 6, h, tzinfo=dt.timezone.utc)
+    first = page(1, at(9), [sent(1, 1, "gym"), sent(2, 2, "a"), sent(2, 3, "b"), sent(5, 1, "later")])
+    pages = frame(spark, "feed_pages", [first, first, page(2, at(10), [sent(1, 1, "gym again"), sent(4, 4, "leer")])])
+    polled = FD.unnest_updates(FD.parse_pages(FD.distinct_pages(pages)), with_keys=True)
+    expected = sorted((r.message_id, r.update_id, r.payload) for r in IG.first_per_message(polled).collect())
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for landed in (expected, []):
+        rows = JB.land_feed(wh, pages, None, "run", "2026-01-07T02:00:00Z").collect()
+        assert sorted((r.message_id, r.update_id, r.payload) for r in rows) == landed
+        assert "payload" not in spark.read.parquet(f"{wh.root}/_staging/updates").columns
