@@ -137,3 +137,16 @@ def test_progress_follows_one_merge_of_a_long_backlog(spark, backlog):
     given, writes = backlog
     assert [(r.user_id, r.habit_id, r.mtd_value) for r in Q.stream_progress(spark, given).collect()] == [(1, 1, 20)]
     assert writes == ["habits_logs", "monthly_progress"]
+
+
+def test_merging_shuffles_the_stored_facts_once(spark, tmp_path, monkeypatch, capsys):
+    fact = lambda day, value, update_id: (dt.date(2026, 3, day), None if value is None else Decimal(value), 1, 1, update_id)
+    wh = Warehouse(spark, str(tmp_path))
+    wh.append("habits_logs", frame(spark, "habits_logs", [
+        fact(1, 0, None), fact(1, 1, None), fact(2, 1, 5), fact(2, 0, 7), fact(3, None, 9), fact(4, 1, 5)]))
+    replace = Warehouse.replace_months
+    monkeypatch.setattr(Warehouse, "replace_months", lambda wh, name, df, *rest: (df.explain(), replace(wh, name, df, *rest)))
+    merged = JB.upsert_fact_months(wh, frame(spark, "habits_logs", [fact(2, 1, 7), fact(3, 1, 2), fact(4, 0, 6), fact(5, 1, 1)]))
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted((r.date.day, r.value, r.update_id) for r in merged.collect()) == [
+        (1, 1, None), (2, 0, 7), (3, 1, 2), (4, 0, 6), (5, 1, 1)]
